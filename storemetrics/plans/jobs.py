@@ -245,3 +245,16 @@ def weekly_funnel_stream(spark: SparkSession, source_dir: str, state_dir: str |
 
 def _path(source_dir: str, table: str) -> str:
     return parquet_locations(source_dir)[table].path
+
+
+def category_revenue_share_from(spark: SparkSession, purchases, products) -> DataFrame:
+    """Category revenue shares over sales and a catalogue at any two locations.
+
+    Locations may be Parquet paths, catalog tables or :class:`JdbcTable`
+    sources; a database source is read in parallel ranges and only read.
+    """
+    from storemetrics.sources.loader import conform, read_location
+
+    sales = conform("purchases", read_location(spark, purchases))
+    catalogue = conform("products", read_location(spark, products))
+    return overview.revenue_share_by_category(sales, catalogue)

@@ -77,7 +77,7 @@ def channel_purchase_share(tables: Tables, as_of: dt.datetime | None = None) ->
     )
 
 
-def _sales_by_category(tables: Tables, measure: str) -> DataFrame:
+def _sales_by_category(purchases: DataFrame, products: DataFrame, measure: str) -> DataFrame:
     """Sales paired with every catalogue row of their product, unknown products
     kept once under a NULL category, summed per raw category.
 
@@ -89,8 +89,8 @@ def _sales_by_category(tables: Tables, measure: str) -> DataFrame:
         value = F.count(F.lit(1))
     else:
         value = F.sum("total")
-    per_product = tables.purchases.groupBy("product_id").agg(value.alias("v"))
-    catalogue = tables.products.select("product_id", "category")
+    per_product = purchases.groupBy("product_id").agg(value.alias("v"))
+    catalogue = products.select("product_id", "category")
     return (
         per_product.join(catalogue, "product_id", "left")
         .groupBy("category")
@@ -100,7 +100,9 @@ def _sales_by_category(tables: Tables, measure: str) -> DataFrame:
 
 def category_order_share(tables: Tables, as_of: dt.datetime | None = None) -> DataFrame:
     """Share of all sales rows per category, unknown products under NULL."""
-    shares = share_of_total(_sales_by_category(tables, "rows"), "v", "category_percentage")
+    shares = share_of_total(
+        _sales_by_category(tables.purchases, tables.products, "rows"), "v", "category_percentage"
+    )
     return shares.select("category", "category_percentage").orderBy(
         F.desc_nulls_first("category_percentage"), F.asc_nulls_last("category")
     )
@@ -108,8 +110,13 @@ def category_order_share(tables: Tables, as_of: dt.datetime | None = None) -> Da
 
 def category_revenue_share(tables: Tables, as_of: dt.datetime | None = None) -> DataFrame:
     """Share of all revenue per category, unknown products under NULL."""
+    return revenue_share_by_category(tables.purchases, tables.products)
+
+
+def revenue_share_by_category(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """``category_revenue_share`` over any sales and catalogue frames."""
     shares = share_of_total(
-        _sales_by_category(tables, "total"), "v", "category_percentage", scale=2
+        _sales_by_category(purchases, products, "total"), "v", "category_percentage", scale=2
     )
     return shares.select("category", "category_percentage").orderBy(
         F.desc_nulls_first("category_percentage"), F.asc_nulls_last("category")
