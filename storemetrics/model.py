@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 from typing import Sequence
 
 from pyspark.sql import DataFrame
@@ -56,18 +56,52 @@ AGE_BAND_EDGES: tuple[int, ...] = (20, 30, 40, 50, 60)
 AGE_BAND_LABELS: tuple[str, ...] = ("0-19歲", "20-29歲", "30-39歲", "40-49歲", "50-59歲", "60歲以上")
 
 
-@dataclass(frozen=True)
 class Tables:
-    """The five source tables as DataFrames, bound by name."""
+    """The five source tables as DataFrames, bound by name.
+
+    Each table may be given as a DataFrame or as a function returning one;
+    a function runs the first time its table is used, so a job reads and
+    checks only the tables its metrics touch.  :meth:`as_dict` binds all five.
+    """
 
-    members: DataFrame
-    products: DataFrame
-    purchases: DataFrame
-    member_actions: DataFrame
-    promotions: DataFrame
+    def __init__(self, members, products, purchases, member_actions, promotions):
+        self._sources = {
+            "members": members,
+            "products": products,
+            "purchases": purchases,
+            "member_actions": member_actions,
+            "promotions": promotions,
+        }
+        self._frames: dict[str, DataFrame] = {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            source = self._sources[name]
+            self._frames[name] = source if isinstance(source, DataFrame) else source()
+        return self._frames[name]
+
+    @property
+    def members(self) -> DataFrame:
+        return self.table("members")
+
+    @property
+    def products(self) -> DataFrame:
+        return self.table("products")
+
+    @property
+    def purchases(self) -> DataFrame:
+        return self.table("purchases")
+
+    @property
+    def member_actions(self) -> DataFrame:
+        return self.table("member_actions")
+
+    @property
+    def promotions(self) -> DataFrame:
+        return self.table("promotions")
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {name: self.table(name) for name in self._sources}
 
 
 @dataclass(frozen=True)

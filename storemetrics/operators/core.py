@@ -28,7 +28,11 @@ def share_of_total(df: DataFrame, measure: str, name: str, scale: int = 0) -> Da
     scalar subquery, so the rows are never moved into one partition.
     """
     total = df.select(F.sum(measure)).scalar()
-    return df.withColumn(name, percent(F.col(measure), total, scale))
+    return (
+        df.withColumn("_whole", total)
+        .withColumn(name, percent(F.col(measure), F.col("_whole"), scale))
+        .drop("_whole")
+    )
 
 
 def monthly_distinct(df: DataFrame, ts: str, entity: str, period: Period | None) -> DataFrame:
@@ -134,4 +138,8 @@ def funnel(counted: DataFrame, step: str, weight: str, name: str) -> DataFrame:
 def rate_against(df: DataFrame, step: str, measure: str, base: str, name: str) -> DataFrame:
     """Add ``name``: each row's ``measure`` as a percentage of the ``base`` step's."""
     base_value = df.where(F.col(step) == base).select(F.max(measure)).scalar()
-    return df.withColumn(name, percent(F.col(measure), base_value))
+    return (
+        df.withColumn("_base", base_value)
+        .withColumn(name, percent(F.col(measure), F.col("_base")))
+        .drop("_base")
+    )

@@ -128,7 +128,7 @@ monthly_purchasing_members_approx = _metric_job(history.monthly_purchasing_membe
 
 def load_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bind and check the five tables, then count the rows of each."""
-    return table_row_counts(load_folder(spark, source_dir))
+    return table_row_counts(load_folder(spark, source_dir, check_all=True))
 
 
 def weekly_promotion_orders(spark: SparkSession, source_dir: str, first_week=None, last_week=None) -> DataFrame:
@@ -167,7 +167,7 @@ def weekly_orders_backfill(
 def _page_job(page: str):
     def job(spark: SparkSession, source_dir: str, as_of=None, output: str | None = None,
             segment: Segment = EVERYONE) -> DataFrame:
-        tables = load_folder(spark, source_dir)
+        tables = load_folder(spark, source_dir, check_all=True)
         path = output or shared_folder(spark, "pages")
         return pages.run_page(tables, page, reporting_time(spark, as_of), path, segment)
 
@@ -184,7 +184,7 @@ week_over_week_page = _page_job("week_over_week")
 def dashboard_refresh(spark: SparkSession, source_dir: str, as_of=None, output: str | None = None,
                       segment: Segment = EVERYONE) -> DataFrame:
     """Load the sources once, then build and write all three pages on one as_of."""
-    tables = load_folder(spark, source_dir)
+    tables = load_folder(spark, source_dir, check_all=True)
     path = output or shared_folder(spark, "pages")
     return pages.refresh_dashboard(tables, reporting_time(spark, as_of), path, segment)
 

@@ -81,20 +81,17 @@ def _sales_by_category(purchases: DataFrame, products: DataFrame, measure: str)
     """Sales paired with every catalogue row of their product, unknown products
     kept once under a NULL category, summed per raw category.
 
-    Sales are first reduced to one row per product, so the best-selling
-    product is combined on the map side instead of being shuffled row by row
-    into one task; the join then works on one row per product.
+    The catalogue is small and of fixed size, so Spark broadcasts it by its
+    size statistics and the sales are never shuffled by product; each task
+    then combines its rows into one per category before the only shuffle.
     """
-    if measure == "rows":
-        value = F.count(F.lit(1))
-    else:
-        value = F.sum("total")
-    per_product = purchases.groupBy("product_id").agg(value.alias("v"))
+    value = F.count(F.lit(1)) if measure == "rows" else F.sum("total")
     catalogue = products.select("product_id", "category")
     return (
-        per_product.join(catalogue, "product_id", "left")
+        purchases.select("product_id", "total")
+        .join(catalogue, "product_id", "left")
         .groupBy("category")
-        .agg(F.sum("v").alias("v"))
+        .agg(value.alias("v"))
     )
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 from typing import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,21 +77,28 @@ def read_snapshot(spark: SparkSession, path: str, schema: StructType, as_of: dt.
     return spark.read.schema(full).parquet(path).where(F.col("as_of") == ntz(as_of))
 
 
-def write_page(results: Mapping[str, DataFrame], path: str, as_of: dt.datetime) -> DataFrame:
+def write_page(
+    results: Mapping[str, DataFrame], path: str, as_of: dt.datetime, parallel: int = 4
+) -> DataFrame:
     """Write each metric to ``<path>/<metric>`` and report the rows written.
 
-    Returns one row per metric: ``metric``, ``as_of`` and ``row_count``, read
+    Metrics are small aggregates that each leave most of a cluster idle, so up
+    to ``parallel`` of them are submitted at once from separate threads.  If
+    any write fails the call fails after the others finish.  Returns one row
+    per metric, in page order: ``metric``, ``as_of`` and ``row_count``, read
     back from the written partition.
     """
     as_of = as_timestamp(as_of)
-    rows = []
-    spark = None
-    for name, df in results.items():
-        spark = df.sparkSession
+    spark = next(iter(results.values())).sparkSession
+
+    def publish(item):
+        name, df = item
         target = os.path.join(path, name)
         write_snapshot(df, target, as_of)
-        written = read_snapshot(spark, target, df.schema, as_of)
-        rows.append((name, as_of, written.count()))
+        return name, as_of, read_snapshot(spark, target, df.schema, as_of).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = list(pool.map(publish, results.items()))
     return spark.createDataFrame(rows, PAGE_RESULT_SCHEMA)
 
 
@@ -103,13 +111,17 @@ def run_page(
 def refresh_dashboard(
     tables: Tables, as_of: dt.datetime, path: str, segment: Segment = EVERYONE
 ) -> DataFrame:
-    """Build and write all three pages on one ``as_of``; fails if any metric fails."""
+    """Build and write all three pages on one ``as_of``; fails if any metric fails.
+
+    Every metric is written into its own table's ``as_of`` partition, so a
+    rerun after a failure rewrites the same partitions and leaves the same
+    tables as one clean run.
+    """
     as_of = as_timestamp(as_of)
-    parts = [run_page(tables, page, as_of, path, segment) for page in PAGES]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    results: dict[str, DataFrame] = {}
+    for page in PAGES:
+        results.update(build_page(tables, page, as_of, segment))
+    return write_page(results, path, as_of)
 
 
 def category_revenue_snapshot(

@@ -69,13 +69,14 @@ def weekly_orders(tables: Tables, as_of: dt.datetime, segment: Segment = EVERYON
     """The segment's ``purchase`` events last week and this week; always two rows."""
     tw, lw, on = _weeks(as_of)
     events = _segment_purchases(tables, segment, lw.span(tw))
-    per_member = events.groupBy("customer_id", tw.contains("action_at").alias("tw")).agg(
-        F.count(F.lit(1)).alias("n")
+    in_tw = tw.contains("action_at")
+    per_member = events.groupBy("customer_id").agg(
+        F.count_if(~in_tw).alias("n_lw"), F.count_if(in_tw).alias("n_tw")
     )
     pairs = pair_with_members(per_member, segment_members(tables.members, segment, on))
     totals = pairs.agg(
-        F.coalesce(F.sum(F.when(~F.col("tw"), F.col("n"))), F.lit(0)).alias("lw"),
-        F.coalesce(F.sum(F.when(F.col("tw"), F.col("n"))), F.lit(0)).alias("tw"),
+        F.coalesce(F.sum("n_lw"), F.lit(0)).alias("lw"),
+        F.coalesce(F.sum("n_tw"), F.lit(0)).alias("tw"),
     )
     return totals.select(
         F.inline(

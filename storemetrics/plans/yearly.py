@@ -101,8 +101,11 @@ def monthly_order_value_yoy(tables: Tables, as_of: dt.datetime) -> DataFrame:
 def _with_year_shares(df: DataFrame, ty: str, ly: str, scale: int = 0) -> DataFrame:
     """Each year's value as a percentage of that year's sum over all rows."""
     totals = df.select(F.struct(F.sum(ty).alias("ty"), F.sum(ly).alias("ly"))).scalar()
-    return df.withColumn("this_year_percentage", percent(F.col(ty), totals["ty"], scale)).withColumn(
-        "last_year_percentage", percent(F.col(ly), totals["ly"], scale)
+    return (
+        df.withColumn("_totals", totals)
+        .withColumn("this_year_percentage", percent(F.col(ty), F.col("_totals.ty"), scale))
+        .withColumn("last_year_percentage", percent(F.col(ly), F.col("_totals.ly"), scale))
+        .drop("_totals")
     )
 
 
@@ -139,15 +142,16 @@ def channel_purchases_yoy(tables: Tables, as_of: dt.datetime) -> DataFrame:
 def _category_years(tables: Tables, as_of, measure: str) -> DataFrame:
     """Per raw category of known products: this year's and last year's measure.
 
-    Sales are reduced to one row per product and year before meeting the
-    catalogue, so the join and the category grouping see a bounded number of
-    rows however the sales are skewed.
+    The fixed-size catalogue is joined where the sales are read (Spark
+    broadcasts it by its size statistics), so the only shuffle carries one
+    row per category and year from each task.
     """
     rows, current = _both_years(tables.purchases, "transaction_at", as_of)
-    value = F.count(F.lit(1)) if measure == "rows" else F.sum("total")
-    per_product = rows.groupBy("product_id", current.alias("ty")).agg(value.alias("v"))
-    paired = per_product.join(tables.products.select("product_id", "category"), "product_id")
-    return compare_periods(paired, "category", F.col("ty"), [("ty_v", "ly_v", F.col("v"))])
+    paired = rows.select("product_id", "total", current.alias("ty")).join(
+        tables.products.select("product_id", "category"), "product_id"
+    )
+    value = F.lit(1) if measure == "rows" else F.col("total")
+    return compare_periods(paired, "category", F.col("ty"), [("ty_v", "ly_v", value)])
 
 
 def category_orders_yoy(tables: Tables, as_of: dt.datetime) -> DataFrame:

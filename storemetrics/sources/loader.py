@@ -143,17 +143,28 @@ def _castable(df: DataFrame, column: str, want: str) -> bool:
         return False
 
 
-def load_tables(spark: SparkSession, locations: Mapping[str, Location]) -> Tables:
-    """Read and check the five tables; fails before any metric runs."""
+def load_tables(spark: SparkSession, locations: Mapping[str, Location], check_all: bool = False) -> Tables:
+    """Bind the five tables to their locations.
+
+    Each table is read and checked when first used, before any metric on it
+    runs; with ``check_all`` all five are read and checked now.
+    """
     missing = [t for t in TABLE_NAMES if t not in locations]
     if missing:
         raise ValueError(f"no location given for tables {missing}")
-    frames = {t: conform(t, read_location(spark, locations[t])) for t in TABLE_NAMES}
-    return Tables(**frames)
+
+    def loader(table: str):
+        return lambda: conform(table, read_location(spark, locations[table]))
+
+    tables = Tables(**{t: loader(t) for t in TABLE_NAMES})
+    if check_all:
+        tables.as_dict()
+    return tables
 
 
-def load_folder(spark: SparkSession, folder: str) -> Tables:
-    return load_tables(spark, parquet_locations(folder))
+def load_folder(spark: SparkSession, folder: str, check_all: bool = False) -> Tables:
+    """The five tables of a folder holding ``<table>.parquet`` for each."""
+    return load_tables(spark, parquet_locations(folder), check_all)
 
 
 def table_row_counts(tables: Tables) -> DataFrame:
