@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storemetrics.functions.periods import as_timestamp
 from storemetrics.model import EVERYONE, WOMEN_30_PLUS_FOUR_CHANNELS, Segment
-from storemetrics.plans import history, members, overview, pages, weekly, yearly
+from storemetrics.plans import history, members, overview, pages, retention, weekly, yearly
 from storemetrics.sources.loader import load_folder, parquet_locations, table_row_counts
 from storemetrics import streaming
 
@@ -125,6 +125,11 @@ monthly_sales_summary = _metric_job(history.monthly_sales_summary)
 purchasing_members_approx = _metric_job(history.purchasing_members_approx)
 monthly_purchasing_members_approx = _metric_job(history.monthly_purchasing_members_approx)
 
+# Retention and per-category conversion.
+repeat_buyers_monthly = _metric_job(retention.repeat_buyers_monthly)
+member_first_purchase_lag = _metric_job(retention.member_first_purchase_lag)
+category_weekly_conversion = _metric_job(weekly.category_weekly_conversion, EVERYONE)
+
 
 def load_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bind and check the five tables, then count the rows of each."""

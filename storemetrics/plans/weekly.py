@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from storemetrics.functions.labels import age_group, channel_label, gender_label
 from storemetrics.functions.periods import as_timestamp, last_week, this_week
+from storemetrics.functions.shares import percent
 from storemetrics.model import EVERYONE, WOMEN_30_PLUS_FOUR_CHANNELS, Segment, Tables
 from storemetrics.operators.core import (
     attribute_sales,
@@ -232,6 +233,48 @@ def weekly_category_sales(
     )
 
 
+# Funnel steps compared per category, as raw action codes.
+CONVERSION_STEPS = {"views": "view", "cart_adds": "add_to_cart", "purchases": "purchase"}
+
+
+def category_weekly_conversion(
+    tables: Tables, as_of: dt.datetime, segment: Segment = EVERYONE
+) -> DataFrame:
+    """Per product category: the segment's views, cart adds and purchase events this week.
+
+    Cart adds and purchases are also given as a percentage of the category's
+    views.  Events pair with members rows as on the rest of the page, so the
+    categories' counts add up to the page's funnel counts of these steps.
+    A product takes its catalogue category; products missing from the
+    catalogue, or events naming no product, fall under a NULL category.
+
+    Events are counted per member and product first, paired with members,
+    then summed per product; only one row per product meets the catalogue,
+    so a product holding a large share of the events is no heavier in that
+    join than any other.
+    """
+    tw, _, on = _weeks(as_of)
+    events = segment_events(
+        tables.member_actions.where(
+            tw.contains("action_at") & F.col("action_type").isin(list(CONVERSION_STEPS.values()))
+        ),
+        segment,
+    )
+    step_counts = [F.count_if(F.col("action_type") == code).alias(name) for name, code in CONVERSION_STEPS.items()]
+    per_member = events.groupBy("customer_id", "product_id").agg(*step_counts)
+    pairs = pair_with_members(per_member, segment_members(tables.members, segment, on))
+    sums = [F.sum(name).alias(name) for name in CONVERSION_STEPS]
+    per_product = pairs.groupBy("product_id").agg(*sums)
+    catalogue = tables.products.select("product_id", "category").distinct()
+    per_category = per_product.join(catalogue, "product_id", "left").groupBy("category").agg(*sums)
+    return per_category.select(
+        "category",
+        *[F.col(name).cast("bigint").alias(name) for name in CONVERSION_STEPS],
+        percent(F.col("cart_adds"), F.col("views")).alias("cart_add_percentage"),
+        percent(F.col("purchases"), F.col("views")).alias("purchase_percentage"),
+    ).orderBy(F.desc("views"), F.asc_nulls_last("category"))
+
+
 def _published_in(tables: Tables, period) -> DataFrame:
     return tables.promotions.where(period.contains("published_at"))
 
