@@ -34,9 +34,14 @@ from storemetrics.operators.core import (
 )
 
 
-def gender_options(tables: Tables, as_of: dt.datetime | None = None) -> DataFrame:
-    """Distinct gender labels among members, NULL kept as one row."""
-    return tables.members.select(gender_label("gender").alias("gender")).distinct()
+def gender_options(tables: Tables, as_of: dt.datetime | None = None, distinct: bool = True) -> DataFrame:
+    """Gender labels among members, NULL kept as one row.
+
+    With ``distinct=False`` there is one row per members row, as a
+    drop-down that removes repeats itself would be fed.
+    """
+    labels = tables.members.select(gender_label("gender").alias("gender"))
+    return labels.distinct() if distinct else labels
 
 
 def age_group_options(tables: Tables, as_of: dt.datetime) -> DataFrame:
@@ -49,9 +54,13 @@ def age_group_options(tables: Tables, as_of: dt.datetime) -> DataFrame:
     )
 
 
-def channel_options(tables: Tables, as_of: dt.datetime | None = None) -> DataFrame:
-    """Distinct channel labels over events of every type, NULL kept as one row."""
-    return tables.member_actions.select(channel_label("referrer").alias("referrer")).distinct()
+def channel_options(tables: Tables, as_of: dt.datetime | None = None, distinct: bool = True) -> DataFrame:
+    """Channel labels over events of every type, NULL kept as one row.
+
+    With ``distinct=False`` there is one row per event.
+    """
+    labels = tables.member_actions.select(channel_label("referrer").alias("referrer"))
+    return labels.distinct() if distinct else labels
 
 
 def _weeks(as_of):

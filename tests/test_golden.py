@@ -130,6 +130,13 @@ def test_filter_lists(tables):
     ]
 
 
+def test_filter_lists_row_for_row(tables):
+    assert unordered(weekly.gender_options(tables, distinct=False)) == [
+        ("女",), ("女",), ("女",), ("男",), ("男",), (None,)
+    ]
+    assert weekly.channel_options(tables, distinct=False).count() == 14
+
+
 def test_weekly_segment_metrics(tables):
     assert rows(weekly.weekly_orders(tables, AS_OF)) == [("last week", 1), ("this week", 3)]
     assert unordered(weekly.weekly_buyers_by_gender(tables, AS_OF)) == [("F", 1), ("M", 1)]
