@@ -153,3 +153,17 @@ def test_category_conversion_adds_up_to_funnel(spark):
     steps = dict(rows(weekly.weekly_funnel(tables, as_of, EVERYONE)))
     assert tuple(totals) == (steps.get("view", 0), steps.get("add_to_cart", 0), steps.get("purchase", 0))
     assert totals[0] > 0
+
+
+def test_empty_tables(spark):
+    tables = make_tables(spark, [], [], [], [], [])
+    assert rows(retention.repeat_buyers_monthly(tables)) == []
+    assert rows(retention.member_first_purchase_lag(tables)) == []
+    assert rows(weekly.category_weekly_conversion(tables, AS_OF)) == []
+
+
+def test_category_without_views_has_no_rate(spark):
+    # Made-up week: member 1 buys product 11 without viewing it.
+    actions = [(1, 11, "purchase", ts("2025-03-11 10:00:00"), "direct")]
+    tables = make_tables(spark, actions=actions)
+    assert rows(weekly.category_weekly_conversion(tables, AS_OF)) == [("toy", 0, 0, 1, None, None)]
