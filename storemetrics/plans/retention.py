@@ -88,10 +88,18 @@ def member_first_purchase_lag(
     )
     days = (
         tables.purchases.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id", F.to_date("transaction_at").alias("day"))
+        .groupBy(F.col("customer_id").alias("buyer_id"), F.to_date("transaction_at").alias("day"))
         .agg(F.min("transaction_at").alias("first_at"), F.max("transaction_at").alias("last_at"))
     )
     start = F.col("registered_at")
+    # Only days from the sign-up day to the end of the longest window can
+    # hold a sale inside a window, so other days are not carried past the join.
+    last_day = F.to_date(start + F.expr(f"INTERVAL {max(windows)} DAYS"))
+    in_reach = (
+        (F.col("buyer_id") == F.col("customer_id"))
+        & (F.col("day") >= F.to_date(start))
+        & (F.col("day") <= last_day)
+    )
 
     def bought_within(n: int):
         end = start + F.expr(f"INTERVAL {n} DAYS")
@@ -99,7 +107,7 @@ def member_first_purchase_lag(
         return F.coalesce(F.max(hit), F.lit(False)).alias(f"within_{n}")
 
     per_member = (
-        members.join(days, "customer_id", "left")
+        members.join(days, in_reach, "left")
         .groupBy("customer_id", "registered_at")
         .agg(*[bought_within(n) for n in windows])
     )
