@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Sequence
+from typing import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 # Declared columns of each source table, as Spark DDL types.  Timestamps are
@@ -62,6 +63,11 @@ class Tables:
     Each table may be given as a DataFrame or as a function returning one;
     a function runs the first time its table is used, so a job reads and
     checks only the tables its metrics touch.  :meth:`as_dict` binds all five.
+
+    Metrics that can be derived from one small aggregate ask for it through
+    :meth:`shared`.  A job writing several such metrics calls
+    :meth:`keep_shared` first: each shared aggregate is then persisted and
+    built once, so the table behind it is scanned once for all of them.
     """
 
     def __init__(self, members, products, purchases, member_actions, promotions):
@@ -73,6 +79,43 @@ class Tables:
             "promotions": promotions,
         }
         self._frames: dict[str, DataFrame] = {}
+        self._shared: dict[str, DataFrame] = {}
+        self._keep_shared = False
+
+    def shared(self, name: str, build: Callable[["Tables"], DataFrame]) -> DataFrame:
+        """The aggregate ``name``, built by ``build`` once for these tables."""
+        if name not in self._shared:
+            df = build(self)
+            if self._keep_shared:
+                df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            self._shared[name] = df
+        return self._shared[name]
+
+    def keep_shared(self) -> None:
+        """Persist shared aggregates, those built already and those to come,
+        until :meth:`release_shared`."""
+        if not self._keep_shared:
+            for name, df in self._shared.items():
+                self._shared[name] = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._keep_shared = True
+
+    def build_shared(self) -> None:
+        """Compute every persisted shared aggregate now.
+
+        Metrics written concurrently would otherwise each start computing the
+        same aggregate before any of them had stored it.
+        """
+        if self._keep_shared:
+            for df in self._shared.values():
+                df.count()
+
+    def release_shared(self) -> None:
+        """Drop the shared aggregates and stop persisting new ones."""
+        if self._keep_shared:
+            for df in self._shared.values():
+                df.unpersist()
+        self._shared.clear()
+        self._keep_shared = False
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:

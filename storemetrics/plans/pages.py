@@ -102,10 +102,23 @@ def write_page(
     return spark.createDataFrame(rows, PAGE_RESULT_SCHEMA)
 
 
+def _write_sharing(tables: Tables, build: Callable[[], dict[str, DataFrame]], path: str,
+                   as_of: dt.datetime) -> DataFrame:
+    """Build metrics with shared aggregates kept, write them, then drop the aggregates."""
+    tables.keep_shared()
+    try:
+        results = build()
+        tables.build_shared()
+        return write_page(results, path, as_of)
+    finally:
+        tables.release_shared()
+
+
 def run_page(
     tables: Tables, page: str, as_of: dt.datetime, path: str, segment: Segment = EVERYONE
 ) -> DataFrame:
-    return write_page(build_page(tables, page, as_of, segment), path, as_of)
+    """Build and write one page; metrics derived from one aggregate share its scan."""
+    return _write_sharing(tables, lambda: build_page(tables, page, as_of, segment), path, as_of)
 
 
 def refresh_dashboard(
@@ -118,10 +131,14 @@ def refresh_dashboard(
     tables as one clean run.
     """
     as_of = as_timestamp(as_of)
-    results: dict[str, DataFrame] = {}
-    for page in PAGES:
-        results.update(build_page(tables, page, as_of, segment))
-    return write_page(results, path, as_of)
+
+    def build() -> dict[str, DataFrame]:
+        results: dict[str, DataFrame] = {}
+        for page in PAGES:
+            results.update(build_page(tables, page, as_of, segment))
+        return results
+
+    return _write_sharing(tables, build, path, as_of)
 
 
 def category_revenue_snapshot(

@@ -22,6 +22,7 @@ from storemetrics.functions.labels import age_group, channel_label, gender_label
 from storemetrics.functions.periods import as_timestamp, last_week, this_week
 from storemetrics.functions.shares import percent
 from storemetrics.model import EVERYONE, WOMEN_30_PLUS_FOUR_CHANNELS, Segment, Tables
+from storemetrics.plans.overview import event_summary
 from storemetrics.operators.core import (
     attribute_sales,
     compare_periods,
@@ -59,8 +60,9 @@ def channel_options(tables: Tables, as_of: dt.datetime | None = None, distinct:
 
     With ``distinct=False`` there is one row per event.
     """
-    labels = tables.member_actions.select(channel_label("referrer").alias("referrer"))
-    return labels.distinct() if distinct else labels
+    if distinct:
+        return event_summary(tables).select(channel_label("referrer").alias("referrer")).distinct()
+    return tables.member_actions.select(channel_label("referrer").alias("referrer"))
 
 
 def _weeks(as_of):

@@ -89,3 +89,40 @@ def test_weekly_promotion_orders_matches_promotion_lists(spark):
     assert got[1][2:] == (5, 5, Decimal("210.00"))
     empty = rows(history.weekly_promotion_orders(t, dt.date(2020, 1, 6), dt.date(2020, 1, 6)))
     assert empty == [(dt.datetime(2020, 1, 6), 0, 0, 0, None)]
+
+
+def _sorted(df) -> list[tuple]:
+    return sorted(rows(df), key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_page_metrics_read_shared_aggregates_once(spark):
+    t = make_tables(spark)
+    derived = ("activity_data_freshness", "channel_purchase_share", "category_order_share", "category_revenue_share")
+    standalone = overview.channel_purchase_share(t)
+    assert "InMemoryTableScan" not in _plan(standalone)
+    t.keep_shared()
+    try:
+        results = pages.build_page(t, "member_overview", AS_OF)
+        t.build_shared()
+        summary = overview.event_summary(t)
+        assert summary.is_cached
+        for name in derived:
+            assert "InMemoryTableScan" in _plan(results[name])
+        assert "InMemoryTableScan" in _plan(weekly.channel_options(t))
+        shared_rows = {name: _sorted(results[name]) for name in derived}
+    finally:
+        t.release_shared()
+    assert not summary.is_cached
+    assert _sorted(overview.channel_purchase_share(t)) == _sorted(standalone)
+    for name in derived:
+        assert _sorted(getattr(overview, name)(t)) == shared_rows[name]
+
+
+def test_page_job_releases_shared_aggregates(spark, tmp_path):
+    t = make_tables(spark)
+    pages.run_page(t, "member_overview", AS_OF, str(tmp_path / "pages"))
+    assert not overview.event_summary(t).is_cached
