@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Callable, Sequence
 
@@ -105,9 +106,9 @@ class Tables:
         Metrics written concurrently would otherwise each start computing the
         same aggregate before any of them had stored it.
         """
-        if self._keep_shared:
-            for df in self._shared.values():
-                df.count()
+        if self._keep_shared and self._shared:
+            with ThreadPoolExecutor(max_workers=len(self._shared)) as pool:
+                list(pool.map(lambda df: df.count(), self._shared.values()))
 
     def release_shared(self) -> None:
         """Drop the shared aggregates and stop persisting new ones."""
