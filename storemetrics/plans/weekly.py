@@ -70,20 +70,38 @@ def _weeks(as_of):
     return this_week(as_of), last_week(as_of), as_of.date()
 
 
-def _segment_purchases(tables: Tables, segment: Segment, period) -> DataFrame:
-    events = tables.member_actions.where(
-        (F.col("action_type") == "purchase") & period.contains("action_at")
-    )
-    return segment_events(events, segment)
+def _segment_activity(tables: Tables, as_of, segment: Segment) -> DataFrame:
+    """The segment's events of this week and last, counted per member, action
+    type, channel and week: ``customer_id``, ``action_type``, ``referrer``,
+    ``this_week`` and the event count ``n``.
+
+    Every segment metric of the page except the attributed sales derives
+    from this one aggregate, so a page job that keeps shared aggregates scans
+    the events once for all of them.  A metric that needs only this week
+    filters on ``this_week``; Spark pushes that filter below the aggregate to
+    the Parquet reader as a time range, so run alone it reads only that week.
+    """
+    tw, lw, _ = _weeks(as_of)
+
+    def build(t: Tables) -> DataFrame:
+        events = segment_events(t.member_actions.where(lw.span(tw).contains("action_at")), segment)
+        return events.groupBy(
+            "customer_id", "action_type", "referrer", tw.contains("action_at").alias("this_week")
+        ).agg(F.count(F.lit(1)).alias("n"))
+
+    return tables.shared(f"segment_activity {as_timestamp(as_of)} {segment!r}", build)
+
+
+def _segment_purchases(tables: Tables, as_of, segment: Segment) -> DataFrame:
+    return _segment_activity(tables, as_of, segment).where(F.col("action_type") == "purchase")
 
 
 def weekly_orders(tables: Tables, as_of: dt.datetime, segment: Segment = EVERYONE) -> DataFrame:
     """The segment's ``purchase`` events last week and this week; always two rows."""
-    tw, lw, on = _weeks(as_of)
-    events = _segment_purchases(tables, segment, lw.span(tw))
-    in_tw = tw.contains("action_at")
-    per_member = events.groupBy("customer_id").agg(
-        F.count_if(~in_tw).alias("n_lw"), F.count_if(in_tw).alias("n_tw")
+    _, _, on = _weeks(as_of)
+    this = F.col("this_week")
+    per_member = _segment_purchases(tables, as_of, segment).groupBy("customer_id").agg(
+        F.sum(F.when(~this, F.col("n"))).alias("n_lw"), F.sum(F.when(this, F.col("n"))).alias("n_tw")
     )
     pairs = pair_with_members(per_member, segment_members(tables.members, segment, on))
     totals = pairs.agg(
@@ -106,8 +124,8 @@ def weekly_orders_segment(tables: Tables, as_of: dt.datetime) -> DataFrame:
 
 
 def _this_week_buyers(tables: Tables, as_of, segment: Segment) -> DataFrame:
-    tw, _, on = _weeks(as_of)
-    buyers = _segment_purchases(tables, segment, tw).select("customer_id").distinct()
+    _, _, on = _weeks(as_of)
+    buyers = _segment_purchases(tables, as_of, segment).where("this_week").select("customer_id").distinct()
     return pair_with_members(buyers, segment_members(tables.members, segment, on))
 
 
@@ -138,11 +156,12 @@ def weekly_channel_share(
     tables: Tables, as_of: dt.datetime, segment: Segment = EVERYONE
 ) -> DataFrame:
     """Share of the segment's ``purchase`` events this week per channel, largest first."""
-    tw, _, on = _weeks(as_of)
+    _, _, on = _weeks(as_of)
     per_member = (
-        _segment_purchases(tables, segment, tw)
+        _segment_purchases(tables, as_of, segment)
+        .where("this_week")
         .groupBy("customer_id", "referrer")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("n").alias("n"))
     )
     pairs = pair_with_members(per_member, segment_members(tables.members, segment, on))
     counts = pairs.groupBy("referrer").agg(F.sum("n").alias("n"))
@@ -154,9 +173,13 @@ def weekly_channel_share(
 
 
 def _segment_events_this_week(tables: Tables, as_of, segment: Segment) -> DataFrame:
-    tw, _, on = _weeks(as_of)
-    events = segment_events(tables.member_actions.where(tw.contains("action_at")), segment)
-    per_member = events.groupBy("customer_id", "action_type").agg(F.count(F.lit(1)).alias("n"))
+    _, _, on = _weeks(as_of)
+    per_member = (
+        _segment_activity(tables, as_of, segment)
+        .where("this_week")
+        .groupBy("customer_id", "action_type")
+        .agg(F.sum("n").alias("n"))
+    )
     return pair_with_members(per_member, segment_members(tables.members, segment, on))
 
 

@@ -126,3 +126,23 @@ def test_page_job_releases_shared_aggregates(spark, tmp_path):
     t = make_tables(spark)
     pages.run_page(t, "member_overview", AS_OF, str(tmp_path / "pages"))
     assert not overview.event_summary(t).is_cached
+
+
+def test_weekly_segment_metrics_share_one_event_aggregate(spark):
+    t = make_tables(spark)
+    segment_metrics = (
+        "weekly_orders", "weekly_buyers_by_gender", "weekly_buyer_age_share",
+        "weekly_channel_share", "weekly_funnel", "weekly_conversion_rate",
+    )
+    alone = {name: _sorted(results_df) for name, results_df in pages.build_page(t, "week_over_week", AS_OF).items()
+             if name in segment_metrics}
+    t.release_shared()
+    t.keep_shared()
+    try:
+        results = pages.build_page(t, "week_over_week", AS_OF)
+        t.build_shared()
+        for name in segment_metrics:
+            assert "InMemoryTableScan" in _plan(results[name])
+            assert _sorted(results[name]) == alone[name]
+    finally:
+        t.release_shared()
