@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storemetrics.functions.labels import channel_label
-from storemetrics.functions.periods import as_timestamp, last_year, this_year
+from storemetrics.functions.periods import as_timestamp, last_year, month_start, this_year
 from storemetrics.functions.shares import percent, ratio
 from storemetrics.model import Tables
 from storemetrics.operators.core import compare_periods
@@ -24,37 +24,62 @@ def _years(as_of):
     return this_year(as_of), last_year(as_of)
 
 
-def _rows_in(df: DataFrame, ts: str, period) -> DataFrame:
-    return df.where(period.contains(ts))
+def _monthly_sales(tables: Tables, as_of) -> DataFrame:
+    """Sales rows and revenue per calendar month of this year and last:
+    ``month_start``, ``this_year``, ``rows`` and ``revenue``.
+
+    The page's six order metrics derive from this one aggregate, so a page
+    job that keeps shared aggregates reads the two years of sales once.  A
+    metric that needs one year filters on ``this_year``, which Spark pushes
+    below the aggregate to the Parquet reader as a time range.
+    """
+    ty, ly = _years(as_of)
+
+    def build(t: Tables) -> DataFrame:
+        return (
+            t.purchases.where(ly.span(ty).contains("transaction_at"))
+            .groupBy(month_start("transaction_at").alias("month_start"), ty.contains("transaction_at").alias("this_year"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.sum("total").alias("revenue"))
+        )
+
+    return tables.shared(f"monthly_sales {as_timestamp(as_of)}", build)
+
+
+def _year_months(tables: Tables, as_of, current: bool) -> DataFrame:
+    months = _monthly_sales(tables, as_of)
+    return months.where(F.col("this_year") if current else ~F.col("this_year"))
+
+
+def _order_count(tables: Tables, as_of, current: bool) -> DataFrame:
+    return _year_months(tables, as_of, current).agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("count")
+    )
 
 
 def orders_this_year(tables: Tables, as_of: dt.datetime) -> DataFrame:
     """Sales rows in the calendar year of the reporting time."""
-    ty, _ = _years(as_of)
-    return _rows_in(tables.purchases, "transaction_at", ty).agg(F.count(F.lit(1)).alias("count"))
+    return _order_count(tables, as_of, True)
 
 
 def orders_last_year(tables: Tables, as_of: dt.datetime) -> DataFrame:
     """Sales rows in the calendar year before."""
-    _, ly = _years(as_of)
-    return _rows_in(tables.purchases, "transaction_at", ly).agg(F.count(F.lit(1)).alias("count"))
+    return _order_count(tables, as_of, False)
 
 
-def _order_value(tables: Tables, period) -> DataFrame:
-    rows = _rows_in(tables.purchases, "transaction_at", period)
-    return rows.agg(ratio(F.sum("total"), F.count(F.lit(1))).alias("avg_order_value"))
+def _order_value(tables: Tables, as_of, current: bool) -> DataFrame:
+    return _year_months(tables, as_of, current).agg(
+        ratio(F.sum("revenue"), F.sum("rows")).alias("avg_order_value")
+    )
 
 
 def order_value_this_year(tables: Tables, as_of: dt.datetime) -> DataFrame:
     """Revenue divided by all sales rows of this year, NULL totals in the divisor."""
-    ty, _ = _years(as_of)
-    return _order_value(tables, ty)
+    return _order_value(tables, as_of, True)
 
 
 def order_value_last_year(tables: Tables, as_of: dt.datetime) -> DataFrame:
     """Revenue divided by all sales rows of last year."""
-    _, ly = _years(as_of)
-    return _order_value(tables, ly)
+    return _order_value(tables, as_of, False)
 
 
 def _both_years(df: DataFrame, ts: str, as_of) -> tuple[DataFrame, F.Column]:
@@ -64,13 +89,12 @@ def _both_years(df: DataFrame, ts: str, as_of) -> tuple[DataFrame, F.Column]:
 
 def monthly_orders_yoy(tables: Tables, as_of: dt.datetime) -> DataFrame:
     """Sales rows per month number, this year beside last, for months sold last year."""
-    rows, current = _both_years(tables.purchases, "transaction_at", as_of)
-    rows = rows.select(F.month("transaction_at").alias("month"), current.alias("ty"))
+    months = _monthly_sales(tables, as_of).select(F.month("month_start").alias("month"), "this_year", "rows")
     out = compare_periods(
-        rows,
+        months,
         "month",
-        F.col("ty"),
-        [("this_year_count", "last_year_count", F.lit(1))],
+        F.col("this_year"),
+        [("this_year_count", "last_year_count", F.col("rows"))],
         keep="prior",
     )
     return out.select(
@@ -82,13 +106,14 @@ def monthly_orders_yoy(tables: Tables, as_of: dt.datetime) -> DataFrame:
 
 def monthly_order_value_yoy(tables: Tables, as_of: dt.datetime) -> DataFrame:
     """Revenue per sales row per month number, this year beside last."""
-    rows, current = _both_years(tables.purchases, "transaction_at", as_of)
-    rows = rows.select(F.month("transaction_at").alias("month"), current.alias("ty"), "total")
+    months = _monthly_sales(tables, as_of).select(
+        F.month("month_start").alias("month"), "this_year", "rows", "revenue"
+    )
     out = compare_periods(
-        rows,
+        months,
         "month",
-        F.col("ty"),
-        [("ty_total", "ly_total", F.col("total")), ("ty_rows", "ly_rows", F.lit(1))],
+        F.col("this_year"),
+        [("ty_total", "ly_total", F.col("revenue")), ("ty_rows", "ly_rows", F.col("rows"))],
         keep="prior",
     )
     return out.select(
@@ -139,19 +164,30 @@ def channel_purchases_yoy(tables: Tables, as_of: dt.datetime) -> DataFrame:
     )
 
 
-def _category_years(tables: Tables, as_of, measure: str) -> DataFrame:
-    """Per raw category of known products: this year's and last year's measure.
+def _category_sales(tables: Tables, as_of) -> DataFrame:
+    """Sales rows and revenue per raw category of known products and year.
 
     The fixed-size catalogue is joined where the sales are read (Spark
     broadcasts it by its size statistics), so the only shuffle carries one
-    row per category and year from each task.
+    row per category and year from each task.  Both category comparisons
+    derive from this aggregate, shared within a page job.
     """
-    rows, current = _both_years(tables.purchases, "transaction_at", as_of)
-    paired = rows.select("product_id", "total", current.alias("ty")).join(
-        tables.products.select("product_id", "category"), "product_id"
-    )
-    value = F.lit(1) if measure == "rows" else F.col("total")
-    return compare_periods(paired, "category", F.col("ty"), [("ty_v", "ly_v", value)])
+
+    def build(t: Tables) -> DataFrame:
+        rows, current = _both_years(t.purchases, "transaction_at", as_of)
+        paired = rows.select("product_id", "total", current.alias("ty")).join(
+            t.products.select("product_id", "category"), "product_id"
+        )
+        return paired.groupBy("category", "ty").agg(
+            F.count(F.lit(1)).alias("rows"), F.sum("total").alias("revenue")
+        )
+
+    return tables.shared(f"category_sales_by_year {as_timestamp(as_of)}", build)
+
+
+def _category_years(tables: Tables, as_of, measure: str) -> DataFrame:
+    """Per raw category of known products: this year's and last year's measure."""
+    return compare_periods(_category_sales(tables, as_of), "category", F.col("ty"), [("ty_v", "ly_v", F.col(measure))])
 
 
 def category_orders_yoy(tables: Tables, as_of: dt.datetime) -> DataFrame:
@@ -172,7 +208,7 @@ def category_orders_yoy(tables: Tables, as_of: dt.datetime) -> DataFrame:
 
 def category_revenue_yoy(tables: Tables, as_of: dt.datetime) -> DataFrame:
     """Revenue per known category, this year beside last, with shares."""
-    out = _with_year_shares(_category_years(tables, as_of, "total"), "ty_v", "ly_v", scale=2)
+    out = _with_year_shares(_category_years(tables, as_of, "revenue"), "ty_v", "ly_v", scale=2)
     return out.select(
         "category",
         F.col("ty_v").cast("decimal(28,2)").alias("this_year_total"),

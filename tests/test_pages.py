@@ -146,3 +146,22 @@ def test_weekly_segment_metrics_share_one_event_aggregate(spark):
             assert _sorted(results[name]) == alone[name]
     finally:
         t.release_shared()
+
+
+def test_yearly_metrics_share_monthly_and_category_aggregates(spark):
+    t = make_tables(spark)
+    shared = (
+        "orders_this_year", "orders_last_year", "monthly_orders_yoy", "order_value_this_year",
+        "order_value_last_year", "monthly_order_value_yoy", "category_orders_yoy", "category_revenue_yoy",
+    )
+    alone = {name: _sorted(df) for name, df in pages.build_page(t, "year_over_year", AS_OF).items() if name in shared}
+    t.release_shared()
+    t.keep_shared()
+    try:
+        results = pages.build_page(t, "year_over_year", AS_OF)
+        t.build_shared()
+        for name in shared:
+            assert "InMemoryTableScan" in _plan(results[name])
+            assert _sorted(results[name]) == alone[name]
+    finally:
+        t.release_shared()
