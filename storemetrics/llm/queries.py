@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storemetrics.llm import document_fingerprints, packing, simhash, substring_dedup, token_counts
+from storemetrics.llm import document_fingerprints, language_id, packing, simhash, substring_dedup, token_counts, toxicity
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -51,3 +51,27 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Document and token totals for every context limit."""
     histogram = token_counts.length_histogram(read_table(spark, folder, "documents"), tokenizer_file(WORD_TOKENIZER))
     return token_counts.context_limits(histogram)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    model = language_id.learn_languages(docs.where(~F.col("held_out")))
+    return language_id.identify_languages(docs.select("doc_id", "held_out", "text"), model).select(
+        "doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score")
+    )
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is, learned from two thirds of the labels."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3 == 1
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    lexicon = toxicity.learn_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
+    scored = toxicity.score_toxicity(docs, lexicon)
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= toxicity.REJECT_FROM).cast("int").alias("predicted"),
+    )
