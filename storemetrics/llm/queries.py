@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storemetrics.llm import document_fingerprints, language_id, packing, simhash, substring_dedup, token_counts, toxicity
+from storemetrics.llm import document_fingerprints, embedding_dedup, language_id, packing, simhash, substring_dedup, token_counts, toxicity
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -75,3 +75,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= toxicity.REJECT_FROM).cast("int").alias("predicted"),
     )
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.9 or more, and its group."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return embedding_dedup.link_near_vectors(vectors, least_cosine=0.9)
