@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storemetrics.llm import document_fingerprints, embedding_dedup, language_id, packing, simhash, substring_dedup, token_counts, toxicity
+from storemetrics.llm import document_fingerprints, embedding_dedup, html_text, language_id, packing, simhash, substring_dedup, token_counts, toxicity
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -81,3 +81,9 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each embedding's links at a cosine of 0.9 or more, and its group."""
     vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
     return embedding_dedup.link_near_vectors(vectors, least_cosine=0.9)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return html_text.extract_main_text(pages).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
