@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storemetrics.llm import document_fingerprints, embedding_dedup, html_text, language_id, packing, simhash, substring_dedup, token_counts, toxicity
+from storemetrics.llm import document_fingerprints, embedding_dedup, html_text, language_id, packing, piece_codec, simhash, substring_dedup, token_counts, toxicity
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -87,3 +88,12 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
     return html_text.extract_main_text(pages).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def varied_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's ids under merge dropout, and a digest of the text that they decode to."""
+    model = tokenizer_file(PIECE_MODEL)
+    encoded = piece_codec.encode_documents(read_table(spark, folder, "documents"), model, dropout=0.1, seed=0)
+    return piece_codec.decode_documents(encoded, model).select(
+        "doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), F.sha2("text", 256).alias("decoded_sha256")
+    )
