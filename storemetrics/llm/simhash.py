@@ -100,7 +100,7 @@ def near_fingerprints(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
 
 
 def _close_pairs(values: np.ndarray, at: np.ndarray, ends: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links between values of one list that keep together all of its pairs at most ``max_bits`` apart."""
+    """All pairs of values that are in one list and at most ``max_bits`` apart, as two arrays."""
     starts = np.concatenate([[0], ends[:-1]])
     sizes = ends - starts
     lefts, rights = [], []
@@ -118,16 +118,14 @@ def _close_pairs(values: np.ndarray, at: np.ndarray, ends: np.ndarray, max_bits:
         own = np.sort(at[start:end])
         known = values[own]
         free = int(np.bitwise_or.reduce(known ^ known[0]))
-        root = np.arange(len(own))
         for flip in flips:
             if flip & ~free:
                 continue
-            where = np.minimum(np.searchsorted(known, known ^ np.uint64(flip)), len(own) - 1)
-            near = np.flatnonzero(known[where] == known ^ np.uint64(flip))
-            linked = local_roots(len(own), np.concatenate([near, np.arange(len(own))]), np.concatenate([where[near], root]))
-            root = linked
-        lefts.append(own)
-        rights.append(own[root])
+            wanted = known ^ np.uint64(flip)
+            where = np.minimum(np.searchsorted(known, wanted), len(own) - 1)
+            near = np.flatnonzero((known[where] == wanted) & (known < wanted))
+            lefts.append(own[near])
+            rights.append(own[where[near]])
     return np.concatenate([np.zeros(0, np.int64), *lefts]), np.concatenate([np.zeros(0, np.int64), *rights])
 
 
