@@ -137,7 +137,8 @@ def funnel(counted: DataFrame, step: str, weight: str, name: str) -> DataFrame:
 
 def rate_against(df: DataFrame, step: str, measure: str, base: str, name: str) -> DataFrame:
     """Add ``name``: each row's ``measure`` as a percentage of the ``base`` step's."""
-    base_value = df.where(F.col(step) == base).select(F.max(measure)).scalar()
+    # without a filter, which would keep Spark from reusing the shuffle of df
+    base_value = df.select(F.max(F.when(F.col(step) == base, F.col(measure)))).scalar()
     return (
         df.withColumn("_base", base_value)
         .withColumn(name, percent(F.col(measure), F.col("_base")))

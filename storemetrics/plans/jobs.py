@@ -11,7 +11,6 @@ session's shared checkpoint folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime as dt
-import functools
 import os
 import tempfile
 import uuid
@@ -63,15 +62,19 @@ def shared_folder(spark: SparkSession, *parts: str) -> str:
     return os.path.join(root, "storemetrics", *parts)
 
 
-def _metric_job(metric: Callable, segment: Segment | None = None) -> Callable:
-    @functools.wraps(metric)
+def _metric_job(metric: Callable) -> Callable:
     def job(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-        tables = load_folder(spark, source_dir)
-        when = reporting_time(spark, as_of)
-        if segment is not None:
-            return metric(tables, when, segment)
-        return metric(tables, when)
+        return metric(load_folder(spark, source_dir), reporting_time(spark, as_of))
 
+    job.__name__, job.__doc__ = metric.__name__, metric.__doc__
+    return job
+
+
+def _segment_job(metric: Callable, default: Segment = EVERYONE) -> Callable:
+    def job(spark: SparkSession, source_dir: str, as_of=None, segment: Segment = default) -> DataFrame:
+        return metric(load_folder(spark, source_dir), reporting_time(spark, as_of), segment)
+
+    job.__name__, job.__doc__ = metric.__name__, metric.__doc__
     return job
 
 
@@ -98,19 +101,20 @@ monthly_order_value_yoy = _metric_job(yearly.monthly_order_value_yoy)
 channel_purchases_yoy = _metric_job(yearly.channel_purchases_yoy)
 category_orders_yoy = _metric_job(yearly.category_orders_yoy)
 category_revenue_yoy = _metric_job(yearly.category_revenue_yoy)
+product_orders_yoy = _metric_job(yearly.product_orders_yoy)
 
 # Week-over-week page, default segment (every label).
 gender_options = _metric_job(weekly.gender_options)
 age_group_options = _metric_job(weekly.age_group_options)
 channel_options = _metric_job(weekly.channel_options)
-weekly_orders = _metric_job(weekly.weekly_orders, EVERYONE)
-weekly_orders_segment = _metric_job(weekly.weekly_orders, WOMEN_30_PLUS_FOUR_CHANNELS)
-weekly_buyers_by_gender = _metric_job(weekly.weekly_buyers_by_gender, EVERYONE)
-weekly_buyer_age_share = _metric_job(weekly.weekly_buyer_age_share, EVERYONE)
-weekly_channel_share = _metric_job(weekly.weekly_channel_share, EVERYONE)
-weekly_category_sales = _metric_job(weekly.weekly_category_sales, EVERYONE)
-weekly_funnel = _metric_job(weekly.weekly_funnel, EVERYONE)
-weekly_conversion_rate = _metric_job(weekly.weekly_conversion_rate, EVERYONE)
+weekly_orders = _segment_job(weekly.weekly_orders)
+weekly_orders_segment = _segment_job(weekly.weekly_orders, WOMEN_30_PLUS_FOUR_CHANNELS)
+weekly_buyers_by_gender = _segment_job(weekly.weekly_buyers_by_gender)
+weekly_buyer_age_share = _segment_job(weekly.weekly_buyer_age_share)
+weekly_channel_share = _segment_job(weekly.weekly_channel_share)
+weekly_category_sales = _segment_job(weekly.weekly_category_sales)
+weekly_funnel = _segment_job(weekly.weekly_funnel)
+weekly_conversion_rate = _segment_job(weekly.weekly_conversion_rate)
 promotions_this_week = _metric_job(weekly.promotions_this_week)
 promotions_last_week = _metric_job(weekly.promotions_last_week)
 weekly_orders_segment.__name__ = "weekly_orders_segment"
@@ -120,6 +124,7 @@ weekly_orders_segment.__doc__ = weekly.weekly_orders_segment.__doc__
 member_segments = _metric_job(members.member_segments)
 sale_attribution = _metric_job(members.sale_attribution)
 source_validation = _metric_job(members.source_validation)
+loyal_member_profile = _metric_job(members.loyal_member_profile)
 weekly_orders_by_segment_cell = _metric_job(history.weekly_orders_by_segment_cell)
 monthly_sales_summary = _metric_job(history.monthly_sales_summary)
 purchasing_members_approx = _metric_job(history.purchasing_members_approx)
@@ -128,7 +133,7 @@ monthly_purchasing_members_approx = _metric_job(history.monthly_purchasing_membe
 # Retention and per-category conversion.
 repeat_buyers_monthly = _metric_job(retention.repeat_buyers_monthly)
 member_first_purchase_lag = _metric_job(retention.member_first_purchase_lag)
-category_weekly_conversion = _metric_job(weekly.category_weekly_conversion, EVERYONE)
+category_weekly_conversion = _segment_job(weekly.category_weekly_conversion)
 
 
 def load_sources(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -213,8 +218,9 @@ def channel_purchase_share_stream(spark: SparkSession, source_dir: str, state_di
     checkpoint, result = _stream_dirs(spark, "channel_purchase_share", state_dir)
     events = streaming.read_stream(spark, "member_actions", _path(source_dir, "member_actions"),
                                    max_files_per_trigger)
-    streaming.run_stream(streaming.channel_purchase_counts(events), result, checkpoint)
-    return streaming.channel_purchase_share_from_counts(streaming.latest_result(spark, result))
+    current = streaming.channel_purchase_counts(events)
+    streaming.run_stream(current, result, checkpoint)
+    return streaming.channel_purchase_share_from_counts(streaming.latest_result(spark, result, current.schema))
 
 
 def activity_freshness_stream(spark: SparkSession, source_dir: str, state_dir: str | None = None,
@@ -223,8 +229,9 @@ def activity_freshness_stream(spark: SparkSession, source_dir: str, state_dir: s
     checkpoint, result = _stream_dirs(spark, "activity_freshness", state_dir)
     events = streaming.read_stream(spark, "member_actions", _path(source_dir, "member_actions"),
                                    max_files_per_trigger)
-    streaming.run_stream(streaming.activity_freshness(events), result, checkpoint)
-    return streaming.latest_result(spark, result).select("action_type", "latest_at", "events")
+    current = streaming.activity_freshness(events)
+    streaming.run_stream(current, result, checkpoint)
+    return streaming.latest_result(spark, result, current.schema).select("action_type", "latest_at", "events")
 
 
 def monthly_purchasing_members_stream(spark: SparkSession, source_dir: str, state_dir: str | None = None,
@@ -232,8 +239,9 @@ def monthly_purchasing_members_stream(spark: SparkSession, source_dir: str, stat
     """Stream the sales, keep distinct buyers per month."""
     checkpoint, result = _stream_dirs(spark, "monthly_purchasing_members", state_dir)
     sales = streaming.read_stream(spark, "purchases", _path(source_dir, "purchases"), max_files_per_trigger)
-    streaming.run_stream(streaming.monthly_buyers(sales), result, checkpoint)
-    return streaming.latest_result(spark, result).select("month", "customer_count").orderBy("month")
+    current = streaming.monthly_buyers(sales)
+    streaming.run_stream(current, result, checkpoint)
+    return streaming.latest_result(spark, result, current.schema).select("month", "customer_count").orderBy("month")
 
 
 def weekly_funnel_stream(spark: SparkSession, source_dir: str, state_dir: str | None = None,
@@ -244,8 +252,9 @@ def weekly_funnel_stream(spark: SparkSession, source_dir: str, state_dir: str |
     tables = load_folder(spark, source_dir)
     events = streaming.read_stream(spark, "member_actions", _path(source_dir, "member_actions"),
                                    max_files_per_trigger)
-    streaming.run_stream(streaming.weekly_funnel_counts(events, tables.members, segment), result, checkpoint)
-    return streaming.latest_result(spark, result).select("week_start", "action_type", "customer_count")
+    current = streaming.weekly_funnel_counts(events, tables.members, segment)
+    streaming.run_stream(current, result, checkpoint)
+    return streaming.latest_result(spark, result, current.schema).select("week_start", "action_type", "customer_count")
 
 
 def _path(source_dir: str, table: str) -> str:

@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storemetrics.functions.labels import age_band, channel_label, completed_years, gender_label
-from storemetrics.functions.periods import as_timestamp
+from storemetrics.functions.labels import age_band, age_group, channel_label, completed_years, gender_label
+from storemetrics.functions.periods import as_timestamp, month_start
 from storemetrics.model import CHANNEL_LABELS, GENDER_LABELS, Tables
 from storemetrics.operators.core import attribute_sales
 
@@ -44,6 +44,31 @@ def sale_attribution(tables: Tables, as_of: dt.datetime | None = None) -> DataFr
     )
 
 
+def loyal_member_profile(tables: Tables, as_of: dt.datetime) -> DataFrame:
+    """Members and their revenue by gender, age band and number of months with a purchase.
+
+    Every member counts once, also without sales.  Sales are summed per
+    member and month before they meet the members, so a busy buyer is a few
+    rows by then.
+    """
+    on = as_timestamp(as_of).date()
+    buyers = (
+        tables.purchases.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", month_start("transaction_at").alias("month"))
+        .agg(F.sum("total").alias("total"))
+        .groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("months"), F.sum("total").alias("total"))
+    )
+    members = tables.members.select(
+        "customer_id", gender_label("gender").alias("gender"), age_group("birth", on).alias("age_group")
+    ).dropDuplicates(["customer_id"])
+    return (
+        members.join(buyers, "customer_id", "left")
+        .groupBy("gender", "age_group", F.coalesce("months", F.lit(0)).cast("bigint").alias("purchase_months"))
+        .agg(F.count(F.lit(1)).alias("members"), F.sum("total").cast("decimal(28,2)").alias("revenue"))
+    )
+
+
 def source_validation(tables: Tables, as_of: dt.datetime | None = None) -> DataFrame:
     """Rows breaking the assumptions the metrics rely on; one row per check.
 

@@ -1,10 +1,9 @@
 """Dashboard pages as batch jobs: every metric of a page on one reporting time.
 
 Each metric is written as its own Parquet table under the output folder,
-partitioned by ``as_of``.  Writes use dynamic partition overwrite: Spark
-stages the files and moves the ``as_of`` partition into place when the job
-commits, so a rerun replaces only that reporting time's partition and a job
-stopped part-way leaves no partial partition behind.
+partitioned by ``as_of``.  A write replaces just the folder of its own
+``as_of``, also by an empty result, and Spark moves the new files into place
+when the job commits.  After a job that was stopped part-way, run it again.
 """
 
 from __future__ import annotations
@@ -54,14 +53,9 @@ def build_page(
 
 
 def write_snapshot(df: DataFrame, path: str, as_of: dt.datetime) -> None:
-    """Write ``df`` with an ``as_of`` column into that partition of ``path``."""
-    (
-        df.withColumn("as_of", ntz(as_of))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("as_of")
-        .parquet(path)
-    )
+    """Make ``df`` the content of the ``as_of`` partition of ``path``, even if it has no rows."""
+    folder = "as_of=" + str(as_of).replace(":", "%3A")
+    df.drop("as_of").write.mode("overwrite").parquet(os.path.join(path, folder))
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: StructType, as_of: dt.datetime) -> DataFrame:

@@ -63,9 +63,11 @@ def member_first_purchase_lag(
     as_of: dt.datetime | None = None,
     windows: Sequence[int] = FIRST_PURCHASE_WINDOWS,
 ) -> DataFrame:
-    """Per registration month: members, and members who bought within N days of signing up.
+    """Per registration month: members, and how many bought within N days of signing up.
 
-    A member bought within N days when one of their sales falls in
+    Only members whose N days lie wholly between the first and the last sale
+    of the history can be judged.  ``observed_N_days`` counts them, and
+    ``bought_within_N_days`` counts buyers among them.  A member bought within N days when one of their sales falls in
     ``[registered_at, registered_at + N days)``; sales before sign-up do not
     count.  Members without a sign-up time have no registration month and
     are left out; a member sent twice counts once.
@@ -101,6 +103,12 @@ def member_first_purchase_lag(
         & (F.col("day") <= last_day)
     )
 
+    history = tables.purchases.agg(F.min("transaction_at").alias("from"), F.max("transaction_at").alias("to"))
+
+    def observed(n: int):
+        end = start + F.expr(f"INTERVAL {n} DAYS")
+        return F.coalesce((start >= F.col("from")) & (end <= F.col("to")), F.lit(False))
+
     def bought_within(n: int):
         end = start + F.expr(f"INTERVAL {n} DAYS")
         hit = (F.col("last_at") >= start) & (F.col("first_at") < end)
@@ -110,11 +118,13 @@ def member_first_purchase_lag(
         members.join(days, in_reach, "left")
         .groupBy("customer_id", "registered_at")
         .agg(*[bought_within(n) for n in windows])
+        .join(F.broadcast(history))  # one row
     )
     # Copies of a members row share the whole row, so this is one row per member.
-    counts = [F.count(F.lit(1)).alias("members")] + [
-        F.count_if(F.col(f"within_{n}")).alias(f"bought_within_{n}_days") for n in windows
-    ]
+    counts = [F.count(F.lit(1)).alias("members")]
+    for n in windows:
+        counts.append(F.count_if(observed(n)).alias(f"observed_{n}_days"))
+        counts.append(F.count_if(observed(n) & F.col(f"within_{n}")).alias(f"bought_within_{n}_days"))
     return (
         per_member.groupBy(month_start("registered_at").alias("registration_month"))
         .agg(*counts)

@@ -252,7 +252,6 @@ def weekly_category_sales(
             ("this_week_total", "last_week_total", F.col("sale_total") * F.col("mult")),
         ],
     )
-    tw_key = F.when(F.col("this_week_count").isNotNull(), F.col("category"))
     return out.select(
         "category",
         F.col("this_week_count").cast("bigint"),
@@ -260,7 +259,7 @@ def weekly_category_sales(
         F.col("this_week_total").cast("decimal(28,2)"),
         F.col("last_week_total").cast("decimal(28,2)"),
     ).orderBy(
-        F.asc_nulls_last(tw_key),
+        F.col("this_week_count").isNull(),
         F.asc_nulls_last("category"),
         F.desc_nulls_first("this_week_count"),
         F.desc_nulls_first("last_week_count"),

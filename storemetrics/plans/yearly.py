@@ -222,6 +222,32 @@ def category_revenue_yoy(tables: Tables, as_of: dt.datetime) -> DataFrame:
     )
 
 
+def product_orders_yoy(tables: Tables, as_of: dt.datetime) -> DataFrame:
+    """Sales rows and revenue per product, this year beside last.
+
+    Products that the catalogue lacks stay, and sales without a product share
+    one row.  A year without sales rows of a product is NULL there, not 0.
+    """
+    sales, current = _both_years(tables.purchases, "transaction_at", as_of)
+    this_year = F.coalesce(current, F.lit(False))
+    per_product = sales.groupBy("product_id").agg(
+        F.count_if(this_year).alias("ty"),
+        F.count_if(~this_year).alias("ly"),
+        F.sum(F.when(this_year, F.col("total"))).alias("ty_total"),
+        F.sum(F.when(~this_year, F.col("total"))).alias("ly_total"),
+    )
+    catalogue = tables.products.select("product_id", "product_name", "category").dropDuplicates(["product_id"])
+    return per_product.join(catalogue, "product_id", "left").select(
+        "product_id",
+        "product_name",
+        "category",
+        F.nullif("ty", F.lit(0)).alias("this_year_count"),
+        F.nullif("ly", F.lit(0)).alias("last_year_count"),
+        F.col("ty_total").cast("decimal(28,2)").alias("this_year_total"),
+        F.col("ly_total").cast("decimal(28,2)").alias("last_year_total"),
+    )
+
+
 YEARLY_METRICS = {
     "orders_this_year": orders_this_year,
     "orders_last_year": orders_last_year,

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from typing import Mapping, Union
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import _parse_datatype_string
 
@@ -90,7 +90,8 @@ def read_jdbc(spark: SparkSession, source: JdbcTable) -> DataFrame:
         .option("dbtable", source.table)
         .option("preferTimestampNTZ", "true")
     )
-    for key, value in (source.properties or {}).items():
+    # some drivers hold a whole range in memory unless told how many rows to fetch
+    for key, value in ({"fetchsize": "10000"} | dict(source.properties or {})).items():
         reader = reader.option(key, value)
     if source.split_column is not None:
         reader = (
@@ -115,7 +116,7 @@ def conform(table: str, df: DataFrame) -> DataFrame:
         if want is None or _same_type(types[name], want):
             exprs.append(F.col(f"`{name}`"))
         else:
-            exprs.append(F.col(f"`{name}`").cast(want).alias(name.lower()))
+            exprs.append(_checked_cast(table, name, types[name], want).alias(name.lower()))
     for column in declared:
         if column not in present:
             raise SourceSchemaError(table, column, "declared column is missing")
@@ -131,6 +132,19 @@ def conform(table: str, df: DataFrame) -> DataFrame:
     return out
 
 
+def _checked_cast(table: str, name: str, actual: str, want: str) -> Column:
+    """The column as its declared type; a value that this would lose or alter stops the job."""
+    value = F.col(f"`{name}`")
+    cast = value.try_cast(want)
+    if actual == "string":
+        changed = value.try_cast("decimal(38,18)") != cast if want.startswith("decimal") else F.lit(False)
+    else:
+        changed = ~cast.cast(actual).eqNullSafe(value)
+    lost = value.isNotNull() & (cast.isNull() | changed)
+    message = F.concat(F.lit(f"{table}.{name.lower()} cannot be read as {want}: "), value.cast("string"))
+    return F.when(lost, F.raise_error(message).cast(want)).otherwise(cast)
+
+
 def _same_type(actual: str, want: str) -> bool:
     return _parse_datatype_string(actual) == _parse_datatype_string(want)
 
@@ -158,7 +172,11 @@ def load_tables(spark: SparkSession, locations: Mapping[str, Location], check_al
 
     tables = Tables(**{t: loader(t) for t in TABLE_NAMES})
     if check_all:
-        tables.as_dict()
+        for name, df in tables.as_dict().items():
+            given = {c.lower(): t for c, t in read_location(spark, locations[name]).dtypes}
+            cast = [c for c, want in DECLARED_COLUMNS[name].items() if not _same_type(given[c], want)]
+            if cast:  # casts are worked out only where a column is used
+                df.select(*cast).write.format("noop").mode("overwrite").save()
     return tables
 
 

@@ -15,6 +15,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from storemetrics.functions.labels import age_group, channel_label
 from storemetrics.functions.periods import monday_of, month_start
@@ -41,9 +42,10 @@ def read_stream(
     return conform(table, reader.parquet(path))
 
 
-def latest_result(spark: SparkSession, result_path: str) -> DataFrame:
-    """The newest complete result written by a stream."""
-    table = spark.read.parquet(result_path)
+def latest_result(spark: SparkSession, result_path: str, schema: StructType) -> DataFrame:
+    """The newest complete result of a stream with rows of ``schema``; no rows if it has found none yet."""
+    written = StructType([*schema.fields, StructField("batch_id", LongType())])
+    table = spark.read.schema(written).parquet(result_path)
     newest = table.select(F.max("batch_id")).scalar()
     return table.where(F.col("batch_id") == newest).drop("batch_id")
 

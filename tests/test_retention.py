@@ -38,14 +38,16 @@ def brute_first_purchase_lag(members, purchases, windows=(7, 30, 90)):
     for c, _, t, _ in purchases:
         if c is not None:
             sales[c].append(t)
-    out = defaultdict(lambda: [0] * (1 + len(windows)))
+    times = [t for _, _, t, _ in purchases]
+    out = defaultdict(lambda: [0] * (1 + 2 * len(windows)))
     for c, r in regs:
         row = out[month_of(r)]
         row[0] += 1
         for i, n in enumerate(windows):
             end = r + dt.timedelta(days=n)
-            if any(r <= t < end for t in sales[c]):
-                row[1 + i] += 1
+            if times and min(times) <= r and end <= max(times):
+                row[1 + 2 * i] += 1
+                row[2 + 2 * i] += any(r <= t < end for t in sales[c])
     return [(m, *out[m]) for m in sorted(out)]
 
 
@@ -80,8 +82,8 @@ def test_first_purchase_lag_by_hand(spark):
     tables = make_tables(spark, members=LAG_MEMBERS, purchases=LAG_PURCHASES)
     got = rows(retention.member_first_purchase_lag(tables))
     assert got == [
-        (ts("2025-01-01 00:00:00"), 2, 2, 2, 2),
-        (ts("2025-02-01 00:00:00"), 2, 0, 1, 1),
+        (ts("2025-01-01 00:00:00"), 2, 2, 2, 2, 2, 2, 2),
+        (ts("2025-02-01 00:00:00"), 2, 2, 0, 2, 1, 2, 1),
     ]
     assert got == brute_first_purchase_lag(LAG_MEMBERS, LAG_PURCHASES)
 
