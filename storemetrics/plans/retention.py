@@ -103,11 +103,12 @@ def member_first_purchase_lag(
         & (F.col("day") <= last_day)
     )
 
-    history = tables.purchases.agg(F.min("transaction_at").alias("from"), F.max("transaction_at").alias("to"))
+    first_sale = tables.purchases.select(F.min("transaction_at")).scalar()
+    last_sale = tables.purchases.select(F.max("transaction_at")).scalar()
 
     def observed(n: int):
         end = start + F.expr(f"INTERVAL {n} DAYS")
-        return F.coalesce((start >= F.col("from")) & (end <= F.col("to")), F.lit(False))
+        return F.coalesce((start >= F.col("first_sale")) & (end <= F.col("last_sale")), F.lit(False))
 
     def bought_within(n: int):
         end = start + F.expr(f"INTERVAL {n} DAYS")
@@ -118,7 +119,7 @@ def member_first_purchase_lag(
         members.join(days, in_reach, "left")
         .groupBy("customer_id", "registered_at")
         .agg(*[bought_within(n) for n in windows])
-        .join(F.broadcast(history))  # one row
+        .withColumns({"first_sale": first_sale, "last_sale": last_sale})
     )
     # Copies of a members row share the whole row, so this is one row per member.
     counts = [F.count(F.lit(1)).alias("members")]
