@@ -37,6 +37,17 @@ DECLARED_COLUMNS: dict[str, dict[str, str]] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(DECLARED_COLUMNS)
 
+# Tables that only some metrics need, beside the five.
+FURTHER_COLUMNS: dict[str, dict[str, str]] = {
+    "promotion_categories": {"promotion_id": "bigint", "category": "string"},
+    "visit_events": {
+        "visit_id": "bigint",
+        "product_id": "bigint",
+        "action_type": "string",
+        "action_at": "timestamp_ntz",
+    },
+}
+
 # Display labels of gender codes; any other code has no label.
 GENDER_LABELS: dict[str, str] = {"F": "女", "M": "男"}
 

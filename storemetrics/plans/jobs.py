@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storemetrics.functions.periods import as_timestamp
 from storemetrics.model import EVERYONE, WOMEN_30_PLUS_FOUR_CHANNELS, Segment
-from storemetrics.plans import history, members, overview, pages, retention, weekly, yearly
-from storemetrics.sources.loader import load_folder, parquet_locations, table_row_counts
+from storemetrics.plans import cleaning, history, insights, members, overview, pages, retention, weekly, yearly
+from storemetrics.sources.loader import load_folder, load_further, parquet_locations, table_row_counts
 from storemetrics import streaming
 
 AS_OF_SETTING = "storemetrics.as_of"
@@ -136,6 +136,28 @@ member_first_purchase_lag = _metric_job(retention.member_first_purchase_lag)
 category_weekly_conversion = _segment_job(weekly.category_weekly_conversion)
 
 
+# Sales by channel and by basket.
+monthly_channel_revenue = _metric_job(insights.monthly_channel_revenue)
+products_bought_together = _metric_job(insights.products_bought_together)
+
+
+def promotion_category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each promoted category's sales in the weeks before and after publication."""
+    covered = load_further(spark, source_dir, "promotion_categories")
+    return insights.promotion_category_sales(load_folder(spark, source_dir), covered)
+
+
+def visit_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per week, how far visits get from viewing a product to buying it."""
+    return insights.visit_funnel(load_further(spark, source_dir, "visit_events"))
+
+
+def clean_sources(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
+    """Write cleaned copies of the five tables to a new folder and count their rows."""
+    path = output or shared_folder(spark, "clean_sources", uuid.uuid4().hex)
+    return cleaning.write_clean_sources(load_folder(spark, source_dir), path)
+
+
 def load_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bind and check the five tables, then count the rows of each."""
     return table_row_counts(load_folder(spark, source_dir, check_all=True))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import _parse_datatype_string
 
-from storemetrics.model import DECLARED_COLUMNS, TABLE_NAMES, Tables
+from storemetrics.model import DECLARED_COLUMNS, FURTHER_COLUMNS, TABLE_NAMES, Tables
 
 
 class SourceSchemaError(ValueError):
@@ -107,7 +107,7 @@ def read_jdbc(spark: SparkSession, source: JdbcTable) -> DataFrame:
 
 def conform(table: str, df: DataFrame) -> DataFrame:
     """Check ``df`` against the declared columns of ``table`` and cast where needed."""
-    declared = DECLARED_COLUMNS[table]
+    declared = (DECLARED_COLUMNS | FURTHER_COLUMNS)[table]
     present = {c.lower(): c for c in df.columns}
     types = dict(df.dtypes)
     exprs = []
@@ -185,6 +185,11 @@ def load_folder(spark: SparkSession, folder: str, check_all: bool = False) -> Ta
     return load_tables(spark, parquet_locations(folder), check_all)
 
 
+def load_further(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """One of the tables beside the five, from ``<folder>/<table>.parquet``."""
+    return conform(table, spark.read.parquet(f"{folder}/{table}.parquet"))
+
+
 def table_row_counts(tables: Tables) -> DataFrame:
     """One row per table: ``table_name`` and ``row_count`` (repeats included)."""
     parts = [

@@ -8,12 +8,12 @@ from decimal import Decimal
 
 import duckdb
 
-from storemetrics.model import TABLE_NAMES
+from storemetrics.model import FURTHER_COLUMNS, TABLE_NAMES
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in (*TABLE_NAMES, *FURTHER_COLUMNS):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
