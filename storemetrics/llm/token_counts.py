@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storemetrics.llm.word_ids import word_ids
+from storemetrics.plans.jobs import shared_folder
 
 #: Lengths whose sums are made in one task.
 BLOCK = 4096
@@ -41,7 +42,10 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     truncated_total (tokens left if every document is cut at this length) and
     total_tokens.  For a limit L between two lengths the truncated total is
     that of the next lower length plus documents_over times the difference.
+    The histogram is checkpointed, so the texts are encoded once.
     """
+    shared_folder(histogram.sparkSession)
+    histogram = histogram.checkpoint()
     block = F.floor(F.col("tokens") / BLOCK).alias("block")
     rows = histogram.select("tokens", "documents", block)
     sums = (F.sum("documents").alias("n"), F.sum(F.col("tokens") * F.col("documents")).alias("t"))
