@@ -14,9 +14,17 @@ from storemetrics.operators.core import attribute_sales
 
 
 def member_segments(tables: Tables, as_of: dt.datetime) -> DataFrame:
-    """One row per distinct members row with labels, age, band and segment eligibility."""
-    on = as_timestamp(as_of).date()
-    age = completed_years("birth", on)
+    """One row per distinct members row with labels, age, band and segment eligibility.
+
+    A birth in the future gives minus the whole years until its day begins.
+    """
+    now = as_timestamp(as_of)
+    on = now.date()
+    # a year is whole on the same day only if that day begins no earlier than the reporting time
+    whole_from = on.month * 100 + on.day + (now.time() > dt.time())
+    month_and_day = F.month("birth") * 100 + F.dayofmonth("birth")
+    ahead = F.year("birth") - on.year - F.when(month_and_day < whole_from, 1).otherwise(0)
+    age = F.when(F.col("birth") > F.lit(on), -ahead).otherwise(completed_years("birth", on))
     label = gender_label("gender")
     return tables.members.distinct().select(
         "customer_id",

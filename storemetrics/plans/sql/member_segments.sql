@@ -1,10 +1,10 @@
 -- One row per distinct members row: gender label, age, band, segment eligibility.
 WITH rows AS (SELECT DISTINCT * FROM members), aged AS (
   SELECT customer_id, gender, birth,
-         CAST(year(CAST($AS_OF AS DATE)) - year(birth)
+         CAST(CASE WHEN birth > $AS_OF THEN -date_sub('year', $AS_OF, CAST(birth AS TIMESTAMP)) ELSE year(CAST($AS_OF AS DATE)) - year(birth)
            - CASE WHEN month(birth) * 100 + day(birth)
                        > month(CAST($AS_OF AS DATE)) * 100 + day(CAST($AS_OF AS DATE))
-                  THEN 1 ELSE 0 END AS INTEGER) AS age
+                  THEN 1 ELSE 0 END END AS INTEGER) AS age
   FROM rows
 )
 SELECT customer_id,
