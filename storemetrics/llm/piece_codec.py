@@ -25,7 +25,7 @@ SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Ways in which a seed segments a word; each text follows one of them.
 WAYS = 2
-MOST_WORDS = 600_000
+MOST_WORDS = 1_200_000
 PLACE_BITS = 32
 PLACES = (1 << PLACE_BITS) - 1
 
