@@ -1,9 +1,13 @@
 """Varied segmentations of text with a SentencePiece BPE model, and back.
 
-Encoding keeps an agenda of merges, best first.  A merge that comes up is
-skipped if a hash of the merge, its place and a key falls under the dropout
-rate, so a text gets other pieces under another seed and the same ones under
-the same seed, wherever and however often it is encoded.
+Encoding keeps an agenda of merges, best first.  Each merge that comes up is
+skipped with the dropout rate, by chances of its own in every occurrence of a
+word.  The text and a seed set the chances, so a text gets other pieces under
+another seed and the same ones under the same seed, wherever and however often
+it is encoded.
+
+Instead of a chance for each merge, the number of merges up to the next skipped
+one is drawn.  So what a word becomes after the same skips can be kept.
 """
 
 from __future__ import annotations
@@ -12,20 +16,24 @@ import functools
 import re
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from xxhash import xxh32_intdigest, xxh64_intdigest
+from xxhash import xxh64_intdigest
 
 SPACE = "▁"
 #: No piece has a space after another character, so these are segmented alone.
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Ways in which a seed segments a word; each text follows one of them.
-WAYS = 2
-MOST_WORDS = 1_200_000
+#: Segmented words kept, each once for every choice of skipped merges.
+MOST_WORDS = 800_000
+#: Longer words hardly come up again with the same merges skipped, so they are not kept.
+LONGEST_KEPT = 24
+#: More merges than any text has.
+NEVER = 1 << 62
 PLACE_BITS = 32
 PLACES = (1 << PLACE_BITS) - 1
 
@@ -46,17 +54,26 @@ class PieceCodec:
             self.texts[i] = piece.replace(SPACE, " ").encode()
         for byte, i in self.byte_ids.items():
             self.texts[i] = bytes([byte])
-        self.limit = round(dropout * (1 << 32))
+        self.dropout = dropout
         self.seed = seed
-        ways = range(WAYS if dropout else 1)
-        self.known: list[dict[str, bytes]] = [{} for _ in ways]
-        self.merge_hashes = [[xxh32_intdigest(p, seed + way) for p in self.merges] for way in ways]
-        self.place_hashes = [xxh32_intdigest(i.to_bytes(1), seed) for i in range(256)]
-
-    def segment(self, word: str, way: int = 0) -> list[str]:
-        """The pieces that merging leaves; single characters may be unknown to the model."""
-        order, merges, limit = self.order, self.merges, self.limit
-        merge_hashes, place_hashes = self.merge_hashes[way], self.place_hashes
+        #: By word and the merges skipped in it: how many merges come up after the last of these, and the ids.
+        self.known: dict[str, tuple[int, bytes]] = {}
+
+    def _gaps(self, text: str) -> Iterator[int]:
+        """How many merges to do before each one to skip."""
+        if not self.dropout:
+            return repeat(NEVER)
+        key = xxh64_intdigest(text.encode(), self.seed)
+        draws = np.random.RandomState([key & 0xFFFFFFFF, key >> 32])
+        size = 8 + int(len(text) * self.dropout)
+        return (gap - 1 for _ in repeat(None) for gap in draws.geometric(self.dropout, size).tolist())
+
+    def segment(self, word: str, gap: int, gaps: Iterator[int]) -> tuple[list[str], int]:
+        """The pieces that merging leaves, and what is left of the last gap.
+
+        Single characters may be unknown to the model.
+        """
+        order, merges = self.order, self.merges
         parts, count = list(word), len(word)
         before, after = list(range(-1, count - 1)), list(range(1, count + 1))
         # an entry of the agenda is the merge's rank and the place of its left part, in one number
@@ -68,8 +85,10 @@ class PieceCodec:
             j, merged = after[i], merges[number]
             if j == count or not parts[i] or parts[i] + parts[j] != merged:
                 continue
-            if merge_hashes[number] ^ place_hashes[i & 255] < limit:
+            if not gap:
+                gap = next(gaps)
                 continue
+            gap -= 1
             parts[i], parts[j] = merged, ""
             after[i] = right = after[j]
             if right < count:
@@ -79,27 +98,45 @@ class PieceCodec:
             left = before[i]
             if left >= 0 and (pair := parts[left] + merged) in order:
                 heappush(agenda, order[pair] + left)
-        return [p for p in parts if p]
+        return [p for p in parts if p], gap
 
-    def _word_ids(self, word: str, way: int) -> bytes:
+    def _ids(self, pieces: list[str]) -> bytes:
         found: list[int] = []
-        for piece in self.segment(word, way):
+        for piece in pieces:
             found += [self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode()]
         return np.array(found, "<i4").tobytes()
 
+    def _learn(self, key: str) -> tuple[int, bytes]:
+        """Segment and keep a word; after a space, its key has the gaps before the merges to skip."""
+        word, _, skips = key.partition(" ")
+        gaps = iter([*map(ord, skips), NEVER])
+        pieces, left = self.segment(word, next(gaps), gaps)
+        if len(self.known) >= MOST_WORDS:
+            self.known.clear()
+        self.known[key] = found = NEVER - left, self._ids(pieces)
+        return found
+
     def encode(self, text: str) -> np.ndarray:
-        way = xxh64_intdigest(text.encode(), self.seed) % len(self.known)
-        known, found = self.known[way], []
+        known, found = self.known, []
+        gaps = self._gaps(text)
+        gap = next(gaps)
         mark = np.array([self.byte_ids[b] for b in SPACE.encode()], "<i4").tobytes()
         for i, part in enumerate(text.split(SPACE) if text else []):  # a text's own space marks are kept as bytes
             if i:
                 found.append(mark)
             for word in WORD.findall((SPACE if not i else "") + part.replace(" ", SPACE)):
-                ids = known.get(word)
-                if ids is None:
-                    if len(known) >= MOST_WORDS // len(self.known):
-                        known.clear()
-                    ids = known[word] = self._word_ids(word, way)
+                if len(word) > LONGEST_KEPT:
+                    pieces, gap = self.segment(word, gap, gaps)
+                    found.append(self._ids(pieces))
+                    continue
+                merges, ids = known.get(word) or self._learn(word)
+                if gap < merges:
+                    key = word + " "
+                    while gap < merges:
+                        key += chr(gap)
+                        merges, ids = known.get(key) or self._learn(key)
+                        gap = next(gaps)
+                gap -= merges
                 found.append(ids)
         return np.frombuffer(b"".join(found), "<i4")
 
