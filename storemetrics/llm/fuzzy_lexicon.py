@@ -3,7 +3,7 @@
 The terms form a trie.  Walking it together with the Levenshtein automaton of
 every term at once gives states that are sets of (trie node, edits so far).
 Each state and each step is worked out once, when a word first needs it.  A
-stem matches every word that begins with it.  The first letter has to be right.
+stem matches every word that begins with it.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ class FuzzyLexicon:
                 self.most_edits[node] = max(self.most_edits[node], term.edits)
             self.ends.setdefault(node, []).append(number)
         self.steps: dict[tuple, dict[str, tuple]] = {}
-        self.start = ((0, 0),), None
+        self.start = tuple(sorted(self._closed({0: 0}).items())), None
 
     def _closed(self, reached: dict[int, int]) -> dict[int, int]:
         """Also the nodes reached by leaving out characters of a term."""
@@ -56,9 +56,6 @@ class FuzzyLexicon:
         nodes, stem = state
         reached: dict[int, int] = {}
         for node, edits in nodes:
-            if not node:
-                reached |= {self.children[0][char]: 0} if char in self.children[0] else {}
-                continue
             ways = [(node, edits + 1)]
             ways += [(child, edits + (own != char)) for own, child in self.children[node].items()]
             for to, cost in ways:
@@ -70,8 +67,8 @@ class FuzzyLexicon:
                     stem = number
         return tuple(sorted(reached.items())), stem
 
-    def find(self, word: str) -> tuple[int, int] | None:
-        """The number of the closest term and its edits."""
+    def matches(self, word: str) -> list[tuple[int, int]]:
+        """The edits and number of every term that the word can be, or only of its stem if it has one."""
         state = self.start
         for char in word:
             known = self.steps.setdefault(state, {})
@@ -81,12 +78,16 @@ class FuzzyLexicon:
             if not state[0]:
                 break
         nodes, stem = state
-        found = [
+        if stem is not None:
+            return [(0, stem)]
+        return [
             (edits, number)
             for node, edits in nodes
             for number in self.ends.get(node, ())
             if not self.terms[number].stem and edits <= self.terms[number].edits
         ]
-        if found and (stem is None or not min(found)[0]):
-            return min(found)[::-1]
-        return None if stem is None else (stem, 0)
+
+    def find(self, word: str) -> tuple[int, int] | None:
+        """The number of the closest term and its edits."""
+        found = self.matches(word)
+        return min(found)[::-1] if found else None

@@ -51,6 +51,7 @@ SCHEMA = pa.schema([("term", pa.string()), ("before", pa.string()), ("clean", pa
 ALL_WORDS = ""
 
 LETTERS = re.compile(r"[^\W\d_]+")
+AROUND = re.compile(r"^[\W_]+|[\W_]+$")
 OPENING, CLOSING, ENDS = "\"'“„«‘‚»", "\"'”“»’‘«", ".,;:!?"
 CLOSING_SET = frozenset(CLOSING)
 REPORTING = frozenset(
@@ -74,6 +75,12 @@ def _terms(text: str) -> dict[str, str]:
     return found
 
 
+def _forms(written: str) -> set[str]:
+    """What to look up for a word as written: its runs of letters, and all of it, as a digit or sign can stand for a letter."""
+    written = written.lower()
+    return {*LETTERS.findall(written), AROUND.sub("", written)} - {""}
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> FuzzyLexicon | None:
     """Learn from documents (doc_id, text) whose label (doc_id, toxic) is 0 or 1; None if none is toxic.
 
@@ -130,8 +137,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> FuzzyLexicon | None:
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = {w for t in batch["text"] for w in LETTERS.findall(t.as_py().lower())}
-            close = {find[0] for w in words if (find := lexicon.find(w)) and find[1]}
+            words = {form for written in {w for t in batch["text"] for w in t.as_py().split()} for form in _forms(written)}
+            close = {number for w in words for edits, number in lexicon.matches(w) if edits}
             yield pa.RecordBatch.from_arrays([pa.array(close, pa.int32())], names=["term"])
 
     ambiguous = {r["term"] for r in sample.where("toxic = 0").mapInArrow(near, "term int").distinct().collect()}
@@ -149,7 +156,10 @@ def _chance(toxic: int, documents: int, rate: float) -> float:
 
 
 def _choose(candidates: dict[str, tuple[int, int]]) -> list[str]:
-    """The words, and the stems that continue in many ways, without what a chosen stem covers."""
+    """The words, and the stems that continue in many ways, without the stems that a chosen one covers.
+
+    Words stay beside their stem, as only words are found misspelled.
+    """
     continued: Counter[str] = Counter()
     for term, (toxic, _) in candidates.items():
         word = term.rstrip("*")
@@ -157,7 +167,7 @@ def _choose(candidates: dict[str, tuple[int, int]]) -> list[str]:
             if n < len(word):
                 continued[f"{word[:n]}*"] = max(continued[f"{word[:n]}*"], toxic)
     stems = {t for t, (toxic, _) in candidates.items() if t.endswith("*") and toxic >= BRANCHING * continued[t]}
-    covered = {t for t in candidates if any(f"{t[:n]}*" in stems for n in STEM_LENGTHS if n < len(t.rstrip("*")))}
+    covered = {t for t in stems if any(f"{t[:n]}*" in stems for n in STEM_LENGTHS if n < len(t) - 1)}
     return sorted(t for t in candidates if t not in covered and (t in stems or not t.endswith("*")))
 
 
@@ -168,10 +178,10 @@ class _Finds(dict):
         self.lexicon = lexicon
 
     def __missing__(self, word: str) -> tuple[int, int] | None:
-        finds = filter(None, map(self.lexicon.find, LETTERS.findall(word.lower())))
+        finds = filter(None, map(self.lexicon.find, _forms(word)))
         if len(self) >= MOST_WORDS:
             self.clear()
-        self[word] = found = min(finds, key=lambda f: f[1], default=None)
+        self[word] = found = min(finds, key=lambda f: (f[1], f[0]), default=None)
         return found
 
 
