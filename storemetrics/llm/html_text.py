@@ -3,7 +3,8 @@
 Blocks of text give points for their length and commas to the elements around
 them, less the further out these are and the more of the text is links.  The
 element with the most points holds the article; neighbours of it that read like
-more of the article are kept too.
+more of the article are kept too.  Elements named like a sidebar or comments are
+left out, unless they are wrapped around the article.
 """
 
 from __future__ import annotations
@@ -65,10 +66,7 @@ def _never_text(tag: str, attributes: str, in_article: bool) -> bool:
         return False
     for name, *values in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
-        if name in ("class", "id"):
-            if NEVER_NAMES.search(value) or not in_article and HEADER_NAMES.search(value):
-                return True
-        elif name == "role" and value.lower() in NEVER_ROLES:
+        if name == "role" and value.lower() in NEVER_ROLES:
             return True
         elif name == "hidden" or name == "aria-hidden" and value.lower() == "true":
             return True
@@ -77,12 +75,25 @@ def _never_text(tag: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
+def _named_aside(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether a class or id says that the element isn't part of the article."""
+    if not attributes or tag in ARTICLE or tag in ("html", "body"):
+        return False
+    names = ["".join(values) for name, *values in ATTRIBUTE.findall(attributes) if name.lower() in ("class", "id")]
+    return any(NEVER_NAMES.search(n) or not in_article and HEADER_NAMES.search(n) for n in names)
+
+
+def _points(text: str, linked: float) -> float:
+    return (1 + text.count(",") + min(3, len(text) / 100)) * (1 - linked)
+
+
 class _Page:
     """The elements of a page by number, and its blocks of text outside of what is never text."""
 
     def __init__(self, html: str):
         self.tags, self.parents, self.holders = ["html"], [-1], [0]  # holders: the block element that text belongs to
         self.dropped, self.linked, self.in_article = [False], [False], [False]
+        self.aside = [-1]  # the innermost element around, or the element itself, that is named as no part of the article
         self.blocks: list[tuple[int, str, float]] = []  # element, text, share of it in links
         self.open, self.waiting = [0], []
         at = 0
@@ -93,6 +104,8 @@ class _Page:
                 self._tag(token["tag"].lower(), bool(token["end"]), token["attributes"])
         self._text(html[at:])
         self._end_block()
+        if len(set(self.aside)) > 1:
+            self._drop_asides()
 
     def _text(self, text: str) -> None:
         if text and not self.dropped[self.open[-1]]:
@@ -141,12 +154,39 @@ class _Page:
         self.tags.append(tag)
         self.parents.append(parent)
         self.holders.append(number if tag in BLOCKS else self.holders[parent])
-        self.dropped.append(self.dropped[parent] or _never_text(tag, attributes, self.in_article[parent]))
+        aside = _named_aside(tag, attributes, self.in_article[parent])
+        # blocks of text are told apart by block elements only, so others are dropped at once
+        self.dropped.append(self.dropped[parent] or aside and tag not in BLOCKS or _never_text(tag, attributes, self.in_article[parent]))
+        self.aside.append(number if aside else self.aside[parent])
         self.linked.append(self.linked[parent] or tag == "a")
         self.in_article.append(self.in_article[parent] or tag in ARTICLE)
         self.open.append(number)
         return None
 
+    def _asides(self, element: int) -> Iterator[int]:
+        while (element := self.aside[element]) >= 0:
+            yield element
+            element = self.parents[element]
+
+    def _drop_asides(self) -> None:
+        """Drop the blocks in elements named as no part of the article, but not in those that are around it.
+
+        These have an article element in them.  In a page without one, and
+        inside of one, they have most of the points.
+        """
+        points: dict[int, float] = {}
+        total = 0.0
+        for element, text, linked in self.blocks:
+            own = _points(text, linked)
+            total += own
+            for aside in self._asides(element):
+                points[aside] = points.get(aside, 0) + own
+        articles = [e for e, tag in enumerate(self.tags) if tag in ARTICLE and not self.dropped[e]]
+        wrappers = {aside for e in articles for aside in self._asides(e)}
+        most = {aside for aside, own in points.items() if own > total / 2}
+        kept = {a for a in points if (a in most if self.in_article[a] or not articles else a in wrappers)}
+        self.blocks = [b for b in self.blocks if kept.issuperset(self._asides(b[0]))]
+
     def around(self, element: int) -> Iterator[int]:
         """The element and those it is in, from the inside out."""
         while element >= 0:
@@ -159,7 +199,7 @@ def main_text(html: str | None) -> str:
     page = _Page(html or "")
     points: dict[int, float] = {}
     for element, text, linked in page.blocks:
-        own = (1 + text.count(",") + min(3, len(text) / 100)) * (1 - linked)
+        own = _points(text, linked)
         outer = (e for e in page.around(element) if page.tags[e] not in PARAGRAPHS and e == page.holders[e])
         for level, e in enumerate(outer, 1):
             points[e] = points.get(e, 0) + own / level
