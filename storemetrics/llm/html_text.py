@@ -213,8 +213,10 @@ def main_text(html: str | None) -> str:
         within = list(page.around(element))
         if best in within:
             kept.append(text)
-        elif page.tags[best] not in ARTICLE and parent in within and element != parent:
+        elif parent in within and element != parent:
             neighbour = within[within.index(parent) - 1]
+            if page.tags[best] in ARTICLE and page.tags[neighbour] not in ARTICLE:
+                continue  # what isn't marked as an article beside one that is
             if points.get(neighbour, 0) >= NEIGHBOUR * points[best] or page.tags[neighbour] in PARAGRAPHS and linked < LINKED:
                 kept.append(text)
     return "\n".join(kept)
