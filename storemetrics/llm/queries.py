@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storemetrics.llm import document_fingerprints, embedding_dedup, html_text, language_id, packing, piece_codec, simhash, substring_dedup, token_counts, toxicity
+from storemetrics.llm import (
+    centroid_clusters, document_fingerprints, embedding_dedup, html_text, importance_sampling, language_id, licence_scan, packing, piece_codec,
+    simhash, substring_dedup, token_counts, toxicity,
+)
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
+#: Phrases that say under which terms a text may be used.
+TERMS = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -97,3 +102,41 @@ def varied_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return piece_codec.decode_documents(encoded, model).select(
         "doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), F.sha2("text", 256).alias("decoded_sha256")
     )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster of eight, with the spread of its cluster and of all and a digest of the centroid."""
+    assigned, centroids = centroid_clusters.cluster_vectors(read_table(spark, folder, "embeddings"), clusters=8, rounds=10)
+    digests = [(i, centroid_clusters.centroid_digest(c)) for i, c in enumerate(centroids)]
+    spread = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    all_spread = spread.select(F.sum("cluster_inertia")).scalar()
+    clusters = spread.join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster").withColumn("inertia", all_spread)
+    return assigned.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document names its terms of use, and the licences it is under."""
+    found = licence_scan.scan_licences(read_table(spark, folder, "documents"), TERMS)
+
+    def labels(*places: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.concat(*(F.col(f"{p}.label") for p in places)))), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min("places.word").alias("first_word"),
+        F.array_max("places.word").alias("last_word"),
+        labels("places").alias("base_labels"),
+        labels("places", "notices").alias("labels"),
+        "score",
+    )
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight and score for likeness to the benchmark's texts, and its rank if it is drawn."""
+    docs, target = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    ranks = importance_sampling.importance_ranks(docs, target, most_words=1, buckets=10_000, percent=10, least_words=20, seed=2024)
+    return ranks.select("doc_id", "n_features", "weight", "score", "rank")
