@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storemetrics.llm.columns import others
+
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<whole>script|style|noscript|template|textarea|select|svg|math|iframe|object|canvas|title)\b.*?(?:</(?P=whole)\s*>|\Z)"
@@ -233,5 +235,4 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def text(html: pd.Series) -> pd.Series:
         return html.map(main_text)
 
-    others = [F.col(f"`{c}`") for c in pages.columns if c not in ("html", "text")]
-    return pages.select(*others, text("html").alias("text"))
+    return pages.select(*others(pages, "html", "text"), text("html").alias("text"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storemetrics.llm.word_ids import word_ids
+from storemetrics.llm.word_ids import WordIds
 
 #: Documents of a group on average; their tokens are in memory together.
 GROUP_DOCUMENTS = 1024
@@ -86,7 +86,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, sequence_tokens: int =
     groups = max(1, math.ceil(docs.count() / GROUP_DOCUMENTS))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = word_ids(tokenizer_path)
+        ids = WordIds(tokenizer_path)
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in batches:
             rows, starts, totals, parts = [], [], [], []

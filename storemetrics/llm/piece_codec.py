@@ -1,13 +1,13 @@
 """Varied segmentations of text with a SentencePiece BPE model, and back.
 
 Encoding keeps an agenda of merges, best first.  Each merge that comes up is
-skipped with the dropout rate, by chances of its own in every occurrence of a
-word.  The text and a seed set the chances, so a text gets other pieces under
-another seed and the same ones under the same seed, wherever and however often
-it is encoded.
+skipped if its hash is below the dropout rate.  The hash is keyed by the seed,
+the text and the merge's number in it, so every occurrence of a word has skips
+of its own, and a text gets the same pieces wherever and however often it is
+encoded.
 
-Instead of a chance for each merge, the number of merges up to the next skipped
-one is drawn.  So what a word becomes after the same skips can be kept.
+From the hashes follows how many merges are done before each skipped one.  So
+words without a skip are known at once, and what they become can be kept.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import functools
 import re
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
-from itertools import repeat
+from itertools import count, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +28,24 @@ from xxhash import xxh64_intdigest
 SPACE = "▁"
 #: No piece has a space after another character, so these are segmented alone.
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Segmented words kept, each once for every choice of skipped merges.
-MOST_WORDS = 800_000
-#: Longer words hardly come up again with the same merges skipped, so they are not kept.
+#: Words kept by a task with their pieces; at most about 60 MB.
+MOST_WORDS = 200_000
+#: Longer words hardly come up again, so they are not kept.
 LONGEST_KEPT = 24
 #: More merges than any text has.
 NEVER = 1 << 62
 PLACE_BITS = 32
 PLACES = (1 << PLACE_BITS) - 1
+#: Merges of a text whose hashes are worked out at once, at most.
+HASHED = 1 << 16
+
+
+def _hashes(key: int, start: int, count: int) -> np.ndarray:
+    """Hashes of consecutive numbers under a key, spread evenly over 64 bits."""
+    mixed = (np.arange(start, start + count, dtype=np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(key)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed = (mixed ^ mixed >> np.uint64(shift)) * np.uint64(factor)
+    return mixed ^ mixed >> np.uint64(31)
 
 
 class PieceCodec:
@@ -56,17 +66,20 @@ class PieceCodec:
             self.texts[i] = bytes([byte])
         self.dropout = dropout
         self.seed = seed
-        #: By word and the merges skipped in it: how many merges come up after the last of these, and the ids.
+        #: By word: how many merges come up in it if none is skipped, and the ids.
         self.known: dict[str, tuple[int, bytes]] = {}
 
     def _gaps(self, text: str) -> Iterator[int]:
         """How many merges to do before each one to skip."""
         if not self.dropout:
-            return repeat(NEVER)
-        key = xxh64_intdigest(text.encode(), self.seed)
-        draws = np.random.RandomState([key & 0xFFFFFFFF, key >> 32])
-        size = 8 + int(len(text) * self.dropout)
-        return (gap - 1 for _ in repeat(None) for gap in draws.geometric(self.dropout, size).tolist())
+            yield from repeat(NEVER)
+        key, size = xxh64_intdigest(text.encode(), self.seed), min(HASHED, len(text) + 1)
+        last = -1
+        for start in count(0, size):
+            skipped = np.flatnonzero((_hashes(key, start, size) >> np.uint64(11)) < self.dropout * 2.0**53)
+            for number in (start + skipped).tolist():
+                yield number - last - 1
+                last = number
 
     def segment(self, word: str, gap: int, gaps: Iterator[int]) -> tuple[list[str], int]:
         """The pieces that merging leaves, and what is left of the last gap.
@@ -74,16 +87,16 @@ class PieceCodec:
         Single characters may be unknown to the model.
         """
         order, merges = self.order, self.merges
-        parts, count = list(word), len(word)
-        before, after = list(range(-1, count - 1)), list(range(1, count + 1))
+        parts, size = list(word), len(word)
+        before, after = list(range(-1, size - 1)), list(range(1, size + 1))
         # an entry of the agenda is the merge's rank and the place of its left part, in one number
-        agenda = [order[pair] + i for i in range(count - 1) if (pair := word[i : i + 2]) in order]
+        agenda = [order[pair] + i for i in range(size - 1) if (pair := word[i : i + 2]) in order]
         heapify(agenda)
         while agenda:
             entry = heappop(agenda)
             number, i = entry >> PLACE_BITS, entry & PLACES
             j, merged = after[i], merges[number]
-            if j == count or not parts[i] or parts[i] + parts[j] != merged:
+            if j == size or not parts[i] or parts[i] + parts[j] != merged:
                 continue
             if not gap:
                 gap = next(gaps)
@@ -91,7 +104,7 @@ class PieceCodec:
             gap -= 1
             parts[i], parts[j] = merged, ""
             after[i] = right = after[j]
-            if right < count:
+            if right < size:
                 before[right] = i
                 if (pair := merged + parts[right]) in order:
                     heappush(agenda, order[pair] + i)
@@ -100,20 +113,38 @@ class PieceCodec:
                 heappush(agenda, order[pair] + left)
         return [p for p in parts if p], gap
 
+    def _segment_short(self, word: str, gap: int, gaps: Iterator[int]) -> tuple[list[str], int]:
+        """The same by looking through all merges for the best one each time, which is faster for a short word."""
+        order, merges = self.order, self.merges
+        parts = list(word)
+        agenda = [order.get(a + b, NEVER) for a, b in pairwise(parts)]
+        while agenda and (best := min(agenda)) != NEVER:
+            i = agenda.index(best)
+            if not gap:
+                gap = next(gaps)
+                agenda[i] = NEVER
+                continue
+            gap -= 1
+            parts[i : i + 2] = [merges[best >> PLACE_BITS]]
+            del agenda[i]
+            if i < len(agenda):
+                agenda[i] = order.get(parts[i] + parts[i + 1], NEVER)
+            if i:
+                agenda[i - 1] = order.get(parts[i - 1] + parts[i], NEVER)
+        return parts, gap
+
     def _ids(self, pieces: list[str]) -> bytes:
         found: list[int] = []
         for piece in pieces:
             found += [self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode()]
         return np.array(found, "<i4").tobytes()
 
-    def _learn(self, key: str) -> tuple[int, bytes]:
-        """Segment and keep a word; after a space, its key has the gaps before the merges to skip."""
-        word, _, skips = key.partition(" ")
-        gaps = iter([*map(ord, skips), NEVER])
-        pieces, left = self.segment(word, next(gaps), gaps)
+    def _learn(self, word: str) -> tuple[int, bytes]:
+        """Segment a word without a skip and keep it."""
+        pieces, left = self._segment_short(word, NEVER, iter(()))
         if len(self.known) >= MOST_WORDS:
             self.known.clear()
-        self.known[key] = found = NEVER - left, self._ids(pieces)
+        self.known[word] = found = NEVER - left, self._ids(pieces)
         return found
 
     def encode(self, text: str) -> np.ndarray:
@@ -131,12 +162,10 @@ class PieceCodec:
                     continue
                 merges, ids = known.get(word) or self._learn(word)
                 if gap < merges:
-                    key = word + " "
-                    while gap < merges:
-                        key += chr(gap)
-                        merges, ids = known.get(key) or self._learn(key)
-                        gap = next(gaps)
-                gap -= merges
+                    pieces, gap = self._segment_short(word, gap, gaps)
+                    ids = self._ids(pieces)
+                else:
+                    gap -= merges
                 found.append(ids)
         return np.frombuffer(b"".join(found), "<i4")
 
@@ -151,15 +180,22 @@ def piece_codec(path: str, dropout: float, seed: int) -> PieceCodec:
 
 
 def encode_documents(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 0) -> DataFrame:
-    """(doc_id, token_ids) of each row of ``docs``; a null text gives null, an empty one no ids."""
+    """(doc_id, token_ids, text) of each row of ``docs``, the text decoded from the ids.
+
+    A null text gives null, an empty one no ids; other columns are ignored.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = piece_codec(model_path, dropout, seed)
         for batch in batches:
-            ids = [None if text is None else codec.encode(text) for text in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "token_ids"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, token_ids array<int>")
+            ids = [codec.encode(text.as_py()) if text.is_valid else None for text in batch["text"]]
+            texts = [None if own is None else codec.decode(own) for own in ids]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(ids, pa.list_(pa.int32())), pa.array(texts, pa.string())], names=["doc_id", "token_ids", "text"]
+            )
+        codec.known.clear()  # an idle worker would hold it
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, token_ids array<int>, text string")
 
 
 def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:

@@ -97,9 +97,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def varied_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's ids under merge dropout, and a digest of the text that they decode to."""
-    model = tokenizer_file(PIECE_MODEL)
-    encoded = piece_codec.encode_documents(read_table(spark, folder, "documents"), model, dropout=0.1, seed=0)
-    return piece_codec.decode_documents(encoded, model).select(
+    encoded = piece_codec.encode_documents(read_table(spark, folder, "documents"), tokenizer_file(PIECE_MODEL), dropout=0.1, seed=0)
+    return encoded.select(
         "doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), F.sha2("text", 256).alias("decoded_sha256")
     )
 

@@ -16,7 +16,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -158,12 +158,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with the first document of each near-duplicate group only."""
+    """``docs`` with the first document of each near-duplicate group only, all columns unchanged.
+
+    Of rows that are equal in doc_id and text one is kept.  Texts are shuffled
+    once: finding the firsts and removing repeated rows use the same keys.
+    """
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    firsts = groups.select(
-        F.col("component_id").alias("_first_id"), F.col("first_text_hash").alias("_first_hash")
-    ).distinct()
-    keep = F.col("doc_id").eqNullSafe(F.col("_first_id")) & (F.xxhash64("text") == F.col("_first_hash"))
-    return docs.join(firsts, keep, "left_semi").withColumn("_text_hash", F.xxhash64("text")).dropDuplicates(
-        ["doc_id", "_text_hash"]
-    ).drop("_text_hash")
+
+    def keys(doc_id: str, text_hash: Column) -> list[Column]:
+        return [F.coalesce(F.col(doc_id).cast("long"), F.lit(0)).alias("id"), F.col(doc_id).isNull().alias("unknown"), text_hash.alias("text_hash")]
+
+    firsts = groups.select(*keys("component_id", F.col("first_text_hash"))).distinct()
+    rows = docs.select(F.struct("*").alias("row"), *keys("doc_id", F.xxhash64("text")))
+    return rows.join(firsts, firsts.columns, "left_semi").dropDuplicates(firsts.columns).select("row.*")

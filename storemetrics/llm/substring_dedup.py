@@ -19,13 +19,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
+from storemetrics.llm.columns import others
 from storemetrics.llm.id_ranges import range_of, range_starts, shuffle_partitions
 from storemetrics.llm.rolling import corpus_windows
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-SPAN = StructType([StructField("start", IntegerType()), StructField("end", IntegerType())])
 
 
 def _pack(ascending: np.ndarray) -> bytes:
@@ -58,13 +59,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     stays as it is), and n_words, n_removed and removed, the maximal intervals
     [start, end) of removed words.  A null text stays null and has no words.
     Rows with the same doc_id don't count as repeats of each other, nor do
-    rows with a null doc_id, which come after all others.
+    rows with a null doc_id, which come after all others.  Columns of ``docs``
+    named like an added one are replaced; the others come back unchanged.
     """
-    columns = docs.columns
+    docs = docs.select(others(docs, "n_words", "n_removed", "removed"))
     partitions = shuffle_partitions(docs)
     starts = range_starts(docs, 2 * partitions)
     buckets = 2 * partitions
-    placed = docs.withColumn("_range", range_of(starts, docs["doc_id"])).repartition(partitions, "_range")
+    row = F.struct(*others(docs, "text")).alias("row")
+    placed = docs.select("doc_id", "text", row, range_of(starts, docs["doc_id"]).alias("_range")).repartition(partitions, "_range")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,11 +120,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
             spans[i] = list(zip(np.flatnonzero(own == 1).tolist(), np.flatnonzero(own == -1).tolist(), strict=True))
             texts[i] = _cut(texts[i], spans[i])
         return pa.table(
-            [pa.array(texts, pa.string()) if name == "text" else rows[name] for name in columns]
-            + [pa.array(counts), pa.array(n_removed.astype(np.int64)),
+            [rows["row"], pa.array(texts, pa.string()), pa.array(counts), pa.array(n_removed.astype(np.int64)),
                pa.array([[{"start": a, "end": b} for a, b in x] for x in spans],
                         pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
-            names=[*columns, "n_words", "n_removed", "removed"],
+            names=["row", "text", "n_words", "n_removed", "removed"],
         )
 
     earlier = (
@@ -129,9 +131,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
         .groupBy("bucket")
         .applyInArrow(repeated, "_range int, hashes binary")
     )
-    added = [StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("removed", ArrayType(SPAN))]
-    fields = [StructField("text", StringType()) if f.name == "text" else f for f in docs.schema.fields]
-    return placed.groupBy("_range").cogroup(earlier.groupBy("_range")).applyInArrow(remove, StructType(fields + added))
+    found = StructType([
+        placed.schema["row"], StructField("text", StringType()), StructField("n_words", LongType()), StructField("n_removed", LongType()),
+        StructField("removed", ArrayType(StructType([StructField("start", IntegerType()), StructField("end", IntegerType())]))),
+    ])
+    cut = placed.groupBy("_range").cogroup(earlier.groupBy("_range")).applyInArrow(remove, found)
+    own = (F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns)
+    return cut.select(*own, "n_words", "n_removed", "removed")
 
 
 def _contains(ascending: np.ndarray, wanted: np.ndarray) -> np.ndarray:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storemetrics.llm.word_ids import word_ids
+from storemetrics.llm.word_ids import WordIds
 from storemetrics.plans.jobs import shared_folder
 
 #: Lengths whose sums are made in one task.
@@ -24,7 +24,7 @@ def length_histogram(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """(tokens, documents) of every encoded length; null and empty texts have length 0."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = word_ids(tokenizer_path)
+        ids = WordIds(tokenizer_path)
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([ids.count(text.as_py()) for text in batch["text"]], pa.int64())], names=["tokens"]

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storemetrics.llm.columns import others
 from storemetrics.llm.fuzzy_lexicon import FuzzyLexicon, Term
 from storemetrics.plans.jobs import shared_folder
 
@@ -197,6 +198,8 @@ def _is_quotation(words: list[str], at: int) -> bool:
 def score_toxicity(docs: DataFrame, lexicon: FuzzyLexicon | None) -> DataFrame:
     """``docs`` with toxicity (0 to 1), the chance that some term in the text is meant as abuse.
 
+    A column of that name in ``docs`` is replaced; the others come back unchanged.
+
     Only ``text`` is looked at.  Texts without a term, null and empty ones
     included, have a low score, as have all texts if there is no lexicon.
     """
@@ -208,7 +211,7 @@ def score_toxicity(docs: DataFrame, lexicon: FuzzyLexicon | None) -> DataFrame:
         for texts in batches:
             yield pd.Series([_score(text, finds) for text in texts], dtype="float64")
 
-    return docs.withColumn("toxicity", score("text"))
+    return docs.select(*others(docs, "toxicity"), score("text").alias("toxicity"))
 
 
 def _score(text: str | None, finds: _Finds) -> float:

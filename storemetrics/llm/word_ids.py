@@ -1,7 +1,7 @@
 """Token ids of whole texts, found word by word.
 
 The tokenizer never joins characters across a space or a line break, so the
-ids of a text are those of its words in order.  Words repeat, so each worker
+ids of a text are those of its words in order.  Words repeat, so each task
 keeps the ids it has found; the store is emptied when full, which costs time
 but changes no result.
 """
@@ -31,9 +31,10 @@ class WordIds(dict):
     """Maps a word to its token ids as little-endian 32-bit integers."""
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = _tokenizer(path)
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
+        self.marks: dict[str, bytes] = {}
         self[""] = b""
 
     def __missing__(self, word: str) -> bytes:
@@ -52,12 +53,10 @@ class WordIds(dict):
         self[word] = found
         return found
 
-    @functools.cache
     def _mark(self, marks: str) -> bytes:
-        return np.array(self.tokenizer.encode(marks, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __hash__(self) -> int:
-        return id(self)
+        if marks not in self.marks:
+            self.marks[marks] = np.array(self.tokenizer.encode(marks, add_special_tokens=False).ids, "<u4").tobytes()
+        return self.marks[marks]
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text; none for null."""
@@ -72,6 +71,6 @@ def _words(text: str | None) -> list[str]:
 
 
 @functools.cache
-def word_ids(path: str) -> WordIds:
-    """The worker's own store for the tokenizer file at ``path``."""
-    return WordIds(path)
+def _tokenizer(path: str) -> Tokenizer:
+    """The worker's own tokenizer; stores of words are not kept beyond a task, as idle workers would hold them."""
+    return Tokenizer.from_file(path)
