@@ -24,8 +24,6 @@ from storemetrics.plans.jobs import shared_folder
 
 #: Labelled documents that the lexicon is learned from, at most.
 LEARN_DOCUMENTS = 10_000
-#: Terms considered, those in the most toxic documents first.
-CANDIDATES = 20_000
 STEM_LENGTHS = range(4, 9)
 LEAST_PRECISION = 0.8
 #: Terms that may get into the lexicon by chance, for each number of documents a term is in.
@@ -121,15 +119,17 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> FuzzyLexicon | None:
     both = F.col("toxic") + F.col("clean")
     rivals = {r["n"]: r["terms"] for r in counts.groupBy(both.alias("n")).agg(F.count("*").alias("terms")).collect()}
     telling = counts.where((F.col("toxic") > 1) & (F.col("toxic") >= LEAST_PRECISION * both))
-    rows = telling.orderBy(F.desc("toxic"), "term").limit(CANDIDATES).collect()
-    words = counts.where(F.col("term") == ALL_WORDS).first()["clean"] + 1
-    counts.unpersist()
     rate = size[1] / sum(size.values())
-    candidates = {
-        r["term"]: (r["toxic"], r["clean"])
-        for r in rows
+    # many terms are in equally many documents, so the test is made once for each pair of numbers
+    sure = [
+        (r["toxic"], r["clean"])
+        for r in telling.select("toxic", "clean").distinct().collect()
         if rivals[r["toxic"] + r["clean"]] * _chance(r["toxic"], r["toxic"] + r["clean"], rate) <= BY_CHANCE
-    }
+    ]
+    passed = docs.sparkSession.createDataFrame(sure, "toxic long, clean long")
+    candidates = {r["term"]: (r["toxic"], r["clean"]) for r in telling.join(F.broadcast(passed), ["toxic", "clean"]).collect()}
+    words = counts.where(F.col("term") == ALL_WORDS).first()["clean"] + 1
+    counts.unpersist()
     terms = [
         Term(t.rstrip("*"), t.endswith("*"), candidates[t][0] / size[1], (candidates[t][1] + UNSEEN) / words, _edits(t))
         for t in _choose(candidates)
