@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storemetrics.functions.periods import as_timestamp
 from storemetrics.model import EVERYONE, WOMEN_30_PLUS_FOUR_CHANNELS, Segment
-from storemetrics.plans import cleaning, history, insights, members, overview, pages, retention, weekly, yearly
+from storemetrics.plans import cleaning, history, insights, journeys, members, overview, pages, retention, summaries, weekly, yearly
 from storemetrics.sources.loader import load_folder, load_further, parquet_locations, table_row_counts
 from storemetrics import streaming
 
@@ -140,6 +140,28 @@ category_weekly_conversion = _segment_job(weekly.category_weekly_conversion)
 monthly_channel_revenue = _metric_job(insights.monthly_channel_revenue)
 products_bought_together = _metric_job(insights.products_bought_together)
 
+# What leads to sales and visits, returning buyers, and sales by every combination of keys.
+sale_last_touch = _metric_job(journeys.sale_last_touch)
+inferred_visits = _metric_job(journeys.inferred_visits)
+second_purchase_curve = _metric_job(journeys.second_purchase_curve)
+sales_cube = _metric_job(summaries.sales_cube)
+
+
+def buyer_overlap(spark: SparkSession, source_dir: str, first_day: dt.date = dt.date(2025, 1, 1),
+                  last_day: dt.date = dt.date(2025, 10, 31), output: str | None = None) -> DataFrame:
+    """Store daily buyers of each category in a new folder, then answer a range of days from there."""
+    path = output or shared_folder(spark, "daily_buyers", uuid.uuid4().hex)
+    summaries.store_daily_buyers(load_folder(spark, source_dir), path)
+    return summaries.buyer_overlap(spark, path, first_day, last_day)
+
+
+def sale_amount_quantiles(spark: SparkSession, source_dir: str, first_month: dt.date = dt.date(2025, 1, 1),
+                          last_month: dt.date = dt.date(2025, 10, 1), output: str | None = None) -> DataFrame:
+    """Store monthly sale amounts of each category in a new folder, then answer a run of months from there."""
+    path = output or shared_folder(spark, "monthly_amounts", uuid.uuid4().hex)
+    summaries.store_monthly_amounts(load_folder(spark, source_dir), path)
+    return summaries.sale_amount_quantiles(spark, path, first_month, last_month)
+
 
 def promotion_category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each promoted category's sales in the weeks before and after publication."""
@@ -279,6 +301,16 @@ def weekly_funnel_stream(spark: SparkSession, source_dir: str, state_dir: str |
     return streaming.latest_result(spark, result, current.schema).select("week_start", "action_type", "customer_count")
 
 
+def sale_tracking_stream(spark: SparkSession, source_dir: str, state_dir: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream sales and events, list the sales that no purchase event confirms within an hour."""
+    checkpoint, result = _stream_dirs(spark, "sale_tracking", state_dir)
+    sales, events = (streaming.read_stream(spark, table, _path(source_dir, table), max_files_per_trigger)
+                     for table in ("purchases", "member_actions"))
+    streaming.follow_sales(sales, events, result, checkpoint)
+    return streaming.overdue_sales(spark, result)
+
+
 def _path(source_dir: str, table: str) -> str:
     return parquet_locations(source_dir)[table].path
 

@@ -1,9 +1,9 @@
 """Dashboard pages as batch jobs: every metric of a page on one reporting time.
 
 Each metric is written as its own Parquet table under the output folder,
-partitioned by ``as_of``.  A write replaces just the folder of its own
-``as_of``, also by an empty result, and Spark moves the new files into place
-when the job commits.  After a job that was stopped part-way, run it again.
+partitioned by ``as_of``.  A write replaces just the partition of its own
+``as_of``, also by an empty result, and only once the new rows are complete.
+So a metric that fails leaves its last good result readable.
 """
 
 from __future__ import annotations
@@ -53,9 +53,22 @@ def build_page(
 
 
 def write_snapshot(df: DataFrame, path: str, as_of: dt.datetime) -> None:
-    """Make ``df`` the content of the ``as_of`` partition of ``path``, even if it has no rows."""
-    folder = "as_of=" + str(as_of).replace(":", "%3A")
-    df.drop("as_of").write.mode("overwrite").parquet(os.path.join(path, folder))
+    """Make ``df`` the content of the ``as_of`` partition of ``path``, even if it has no rows.
+
+    The old content stays until the new one is complete: rows are written aside
+    and moved into place when the job commits.  An empty result needs no more
+    work when it replaces the partition.
+    """
+    rows = df.drop("as_of").persist()
+    try:
+        if rows.isEmpty():
+            empty = df.sparkSession.createDataFrame([], rows.schema)
+            empty.write.mode("overwrite").parquet(os.path.join(path, "as_of=" + str(as_of).replace(":", "%3A")))
+        else:
+            partition = rows.withColumn("as_of", ntz(as_of)).write.partitionBy("as_of").mode("overwrite")
+            partition.option("partitionOverwriteMode", "dynamic").parquet(path)
+    finally:
+        rows.unpersist()
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: StructType, as_of: dt.datetime) -> DataFrame:

@@ -36,7 +36,8 @@ def read_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path):
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)  # in whatever store Spark reads
+    if file.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(file).isFile():
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     return conform(table, reader.parquet(path))
