@@ -10,8 +10,10 @@ left out, unless they are wrapped around the article.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from html import unescape
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -23,10 +25,11 @@ TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<whole>script|style|noscript|template|textarea|select|svg|math|iframe|object|canvas|title)\b.*?(?:</(?P=whole)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?>[^<>\"']+|\"[^\"<>]*\"|'[^'<>]*'|[\"'])*)/?>"
-    r"|<[!?/][^>]*>",
+    r"|<[!?/][^<>]*>",
     re.S | re.I,
 )
-ATTRIBUTE = re.compile(r"\b(class|id|role|style|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
+#: A name with its value, so that what looks like a name inside of a value is passed over.
+ATTRIBUTE = re.compile(r"([^\s\"'<>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
@@ -45,6 +48,8 @@ ENDS = {
     "th": ({"td", "th"}, {"tr", "table"}),
 }
 ARTICLE = frozenset({"article", "main"})
+#: Elements whose class and id say nothing about where their text belongs, beside inline ones.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 NEVER_TEXT = frozenset("nav footer aside form button dialog menu head".split())
 NEVER_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar form".split())
 #: Words in a class or id that mark what isn't part of the article.
@@ -56,18 +61,24 @@ NEVER_NAMES = re.compile(
     re.I,
 )
 HEADER_NAMES = re.compile(r"(?:^|[\s_-])(?:header|masthead|topbar)(?=$|[\s_-])", re.I)
+#: Elements around a block that get points from it; the share of those further out is next to nothing.
+MOST_LEVELS = 100
 #: Share of the best element's points from which a neighbour is kept.
 NEIGHBOUR = 0.2
 LINKED = 0.33
 
 
+def _values(attributes: str) -> Iterator[tuple[str, str]]:
+    """Names in lower case and values of a tag's attributes, in order."""
+    return ((name.lower(), "".join(values)) for name, *values in ATTRIBUTE.findall(attributes))
+
+
 def _never_text(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in NEVER_TEXT or tag == "header" and not in_article:
         return True
     if not attributes or tag in ARTICLE or tag in ("html", "body"):
         return False
-    for name, *values in ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), "".join(values)
+    for name, value in _values(attributes):
         if name == "role" and value.lower() in NEVER_ROLES:
             return True
         elif name == "hidden" or name == "aria-hidden" and value.lower() == "true":
@@ -79,9 +90,9 @@ def _never_text(tag: str, attributes: str, in_article: bool) -> bool:
 
 def _named_aside(tag: str, attributes: str, in_article: bool) -> bool:
     """Whether a class or id says that the element isn't part of the article."""
-    if not attributes or tag in ARTICLE or tag in ("html", "body"):
+    if not attributes or tag in ARTICLE or tag in HEADINGS or tag in ("html", "body") or tag not in BLOCKS:
         return False
-    names = ["".join(values) for name, *values in ATTRIBUTE.findall(attributes) if name.lower() in ("class", "id")]
+    names = [value for name, value in _values(attributes) if name in ("class", "id")]
     return any(NEVER_NAMES.search(n) or not in_article and HEADER_NAMES.search(n) for n in names)
 
 
@@ -98,6 +109,7 @@ class _Page:
         self.aside = [-1]  # the innermost element around, or the element itself, that is named as no part of the article
         self.blocks: list[tuple[int, str, float]] = []  # element, text, share of it in links
         self.open, self.waiting = [0], []
+        self.ends: dict[int, int] = {}  # the first element after a closed one that isn't in it
         at = 0
         for token in TOKEN.finditer(html):
             self._text(html[at : token.start()])
@@ -124,6 +136,7 @@ class _Page:
     def _close(self, depth: int) -> None:
         if any(self.tags[n] in BLOCKS for n in self.open[depth:]):
             self._end_block()
+        self.ends.update(dict.fromkeys(self.open[depth:], len(self.tags)))
         del self.open[depth:]
 
     def _tag(self, tag: str, end: bool, attributes: str) -> None:
@@ -157,8 +170,7 @@ class _Page:
         self.parents.append(parent)
         self.holders.append(number if tag in BLOCKS else self.holders[parent])
         aside = _named_aside(tag, attributes, self.in_article[parent])
-        # blocks of text are told apart by block elements only, so others are dropped at once
-        self.dropped.append(self.dropped[parent] or aside and tag not in BLOCKS or _never_text(tag, attributes, self.in_article[parent]))
+        self.dropped.append(self.dropped[parent] or _never_text(tag, attributes, self.in_article[parent]))
         self.aside.append(number if aside else self.aside[parent])
         self.linked.append(self.linked[parent] or tag == "a")
         self.in_article.append(self.in_article[parent] or tag in ARTICLE)
@@ -181,20 +193,36 @@ class _Page:
         for element, text, linked in self.blocks:
             own = _points(text, linked)
             total += own
-            for aside in self._asides(element):
+            if (aside := self.aside[element]) >= 0:
                 points[aside] = points.get(aside, 0) + own
+        for aside in range(len(self.tags) - 1, 0, -1):  # from the inside out, as inner elements have higher numbers
+            outer = self.aside[self.parents[aside]]
+            if aside in points and outer >= 0:
+                points[outer] = points.get(outer, 0) + points[aside]
         articles = [e for e, tag in enumerate(self.tags) if tag in ARTICLE and not self.dropped[e]]
-        wrappers = {aside for e in articles for aside in self._asides(e)}
+        wrappers: set[int] = set()
+        for e in articles:
+            for aside in self._asides(e):
+                if aside in wrappers:
+                    break
+                wrappers.add(aside)
         most = {aside for aside, own in points.items() if own > total / 2}
-        kept = {a for a in points if (a in most if self.in_article[a] or not articles else a in wrappers)}
-        self.blocks = [b for b in self.blocks if kept.issuperset(self._asides(b[0]))]
+        kept = {-1}
+        for aside in sorted(points):
+            if self.aside[self.parents[aside]] in kept and (aside in most if self.in_article[aside] or not articles else aside in wrappers):
+                kept.add(aside)
+        self.blocks = [b for b in self.blocks if self.aside[b[0]] in kept]
 
     def around(self, element: int) -> Iterator[int]:
-        """The element and those it is in, from the inside out."""
+        """The block elements that the element is in, itself included, from the inside out."""
         while element >= 0:
+            element = self.holders[element]
             yield element
             element = self.parents[element]
 
+    def within(self, element: int, outer: int) -> bool:
+        return outer <= element < self.ends.get(outer, len(self.tags))
+
 
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, one to a line; empty if there is none."""
@@ -202,21 +230,21 @@ def main_text(html: str | None) -> str:
     points: dict[int, float] = {}
     for element, text, linked in page.blocks:
         own = _points(text, linked)
-        outer = (e for e in page.around(element) if page.tags[e] not in PARAGRAPHS and e == page.holders[e])
-        for level, e in enumerate(outer, 1):
+        outer = (e for e in page.around(element) if page.tags[e] not in PARAGRAPHS)
+        for level, e in enumerate(islice(outer, MOST_LEVELS), 1):
             points[e] = points.get(e, 0) + own / level
     if not points:
         return ""
     best = max(points, key=lambda e: (points[e], e))
     best = next((e for e in page.around(best) if page.tags[e] in ARTICLE), best)
     parent = page.parents[best]
+    children = [e for e, own in enumerate(page.parents) if own == parent]
     kept = []
     for element, text, linked in page.blocks:
-        within = list(page.around(element))
-        if best in within:
+        if page.within(element, best):
             kept.append(text)
-        elif parent in within and element != parent:
-            neighbour = within[within.index(parent) - 1]
+        elif parent >= 0 and page.within(element, parent) and element != parent:
+            neighbour = children[bisect_right(children, element) - 1]
             if page.tags[best] in ARTICLE and page.tags[neighbour] not in ARTICLE:
                 continue  # what isn't marked as an article beside one that is
             if points.get(neighbour, 0) >= NEIGHBOUR * points[best] or page.tags[neighbour] in PARAGRAPHS and linked < LINKED:
