@@ -19,6 +19,8 @@ BUYERS_LG = 14
 #: An amount sketch finds ranks within about 0.4 %.
 AMOUNTS_K = 800
 CENTS = 100
+#: Parts of the merged categories; every part meets every other one in a task of its own.
+PARTS = 4
 
 
 def _catalogue(tables: Tables) -> DataFrame:
@@ -40,7 +42,7 @@ def store_daily_buyers(tables: Tables, path: str) -> None:
 def buyer_overlap(spark: SparkSession, path: str, first_day: dt.date, last_day: dt.date) -> DataFrame:
     """Buyers of each two categories, and of both, from stored days; both ends of the range are included."""
     stored = spark.read.parquet(path).where(F.col("day").between(date_lit(first_day), date_lit(last_day)))
-    merged = stored.groupBy("category").agg(F.theta_union_agg("buyers", BUYERS_LG).alias("buyers"))
+    merged = stored.groupBy("category").agg(F.theta_union_agg("buyers", BUYERS_LG).alias("buyers")).repartition(PARTS)
     a, b = (merged.select(F.col("category").alias(f"category_{x}"), F.col("buyers").alias(f"sketch_{x}")) for x in "ab")
     return a.join(b, F.col("category_a") < F.col("category_b")).select(  # every two categories are asked for
         "category_a",
