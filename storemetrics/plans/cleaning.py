@@ -24,6 +24,15 @@ def _clean(code: str, letters: tuple[str, str]) -> Column:
     return F.translate(F.regexp_replace(code, OUTER_SPACE, ""), *letters)
 
 
+def _clean_codes(name: str) -> dict[str, Column]:
+    return {c: _clean(c, letters) for c, letters in CODES.get(name, {}).items()}
+
+
+def cleaned(name: str, table: DataFrame) -> DataFrame:
+    """The rows of source table ``name`` with codes spelled one way, each different row once."""
+    return table.withColumns(_clean_codes(name)).distinct()
+
+
 def write_clean_sources(tables: Tables, folder: str) -> DataFrame:
     """Write each table's copy to ``<folder>/<table>.parquet``, which must not exist yet.
 
@@ -33,10 +42,9 @@ def write_clean_sources(tables: Tables, folder: str) -> DataFrame:
     """
     counts = []
     for name, table in tables.as_dict().items():
-        cleaned = {c: _clean(c, letters) for c, letters in CODES.get(name, {}).items()}
         path = f"{folder}/{name}.parquet"
-        table.withColumns(cleaned).distinct().write.parquet(path)
-        changed = reduce(Column.__or__, (~F.col(c).eqNullSafe(new) for c, new in cleaned.items()), F.lit(False))
+        cleaned(name, table).write.parquet(path)
+        changed = reduce(Column.__or__, (~F.col(c).eqNullSafe(new) for c, new in _clean_codes(name).items()), F.lit(False))
         read = table.agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(changed).alias("rows_recoded"))
         written = table.sparkSession.read.schema(table.schema).parquet(path).select(F.count(F.lit(1))).scalar()
         counts.append(read.select(F.lit(name).alias("table_name"), "rows_read", written.alias("rows_written"), "rows_recoded"))

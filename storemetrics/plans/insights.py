@@ -9,10 +9,17 @@ from storemetrics.functions.labels import channel_label
 from storemetrics.functions.periods import monday_of, month_start
 from storemetrics.functions.shares import percent
 from storemetrics.model import Tables
+from storemetrics.operators.timelines import agreed
 
 MONEY = "decimal(28,2)"
 
 
+def sale_channels(events: DataFrame) -> DataFrame:
+    """The channel code that all ``purchase`` events of a member, product and instant carry; NULL if they differ."""
+    bought = events.where(F.col("action_type") == "purchase").withColumnRenamed("action_at", "transaction_at")
+    return bought.groupBy("customer_id", "product_id", "transaction_at").agg(agreed("referrer").alias("code"))
+
+
 def monthly_channel_revenue(tables: Tables, as_of=None) -> DataFrame:
     """Sales and revenue per month and channel; every sale counts once.
 
@@ -21,16 +28,9 @@ def monthly_channel_revenue(tables: Tables, as_of=None) -> DataFrame:
     product and instant before they are joined.
     """
     keys = ["customer_id", "product_id", "transaction_at"]
-    agreed = (F.count("referrer") == F.count(F.lit(1))) & (F.min("referrer") == F.max("referrer"))
-    channels = (
-        tables.member_actions.where(F.col("action_type") == "purchase")
-        .withColumnRenamed("action_at", "transaction_at")
-        .groupBy(*keys)
-        .agg(F.when(agreed, F.min("referrer")).alias("code"))
-    )
     sales = tables.purchases.groupBy(*keys).agg(F.count(F.lit(1)).alias("orders"), F.sum("total").alias("revenue"))
     return (
-        sales.join(channels, keys, "left")
+        sales.join(sale_channels(tables.member_actions), keys, "left")
         .groupBy(month_start("transaction_at").alias("month"), channel_label("code").alias("referrer"))
         .agg(F.sum("orders").alias("orders"), F.sum("revenue").cast(MONEY).alias("revenue"))
         .orderBy("month", F.asc_nulls_last("referrer"))
@@ -81,25 +81,31 @@ def promotion_category_sales(tables: Tables, covered: DataFrame) -> DataFrame:
     )
 
 
-def products_bought_together(tables: Tables, as_of=None) -> DataFrame:
-    """Baskets that hold both of two products, for every two that ever share one.
+def products_in_baskets(tables: Tables) -> DataFrame:
+    """Each basket's products: what a member buys on one day, each product once.
 
-    A basket is what a member buys on one day.  Each product counts once in
-    it, so a basket is never larger than the range of products.
+    So a basket is never larger than the range of products.
     """
-    bought = (
-        tables.purchases.where("customer_id is not null and product_id is not null")
-        .select("customer_id", F.to_date("transaction_at").alias("day"), "product_id")
-        .distinct()
-    )
+    bought = tables.purchases.where("customer_id is not null and product_id is not null")
+    return bought.select("customer_id", F.to_date("transaction_at").alias("day"), "product_id").distinct()
+
+
+def shared_baskets(bought: DataFrame) -> DataFrame:
+    """Baskets that hold both product_a and the larger product_b, if there are any."""
     other = bought.withColumnRenamed("product_id", "product_b")
-    pairs = (
+    return (
         bought.withColumnRenamed("product_id", "product_a")
         .join(other, ["customer_id", "day"])
         .where("product_a < product_b")
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("baskets"))
     )
+
+
+def products_bought_together(tables: Tables, as_of=None) -> DataFrame:
+    """Baskets that hold both of two products, for every two that ever share one."""
+    bought = products_in_baskets(tables)
+    pairs = shared_baskets(bought)
     single = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     of_a = single.select(F.col("product_id").alias("product_a"), F.col("n").alias("baskets_a"))
     of_b = single.select(F.col("product_id").alias("product_b"), F.col("n").alias("baskets_b"))

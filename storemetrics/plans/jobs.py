@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storemetrics.functions.periods import as_timestamp
 from storemetrics.model import EVERYONE, WOMEN_30_PLUS_FOUR_CHANNELS, Segment
-from storemetrics.plans import cleaning, history, insights, journeys, members, overview, pages, retention, summaries, weekly, yearly
+from storemetrics.plans import attribution, cleaning, forecast, history, insights, journeys, mart, members
+from storemetrics.plans import overview, pages, recommendations, retention, summaries, weekly, yearly
 from storemetrics.sources.loader import load_folder, load_further, parquet_locations, table_row_counts
 from storemetrics import streaming
 
@@ -145,6 +146,21 @@ sale_last_touch = _metric_job(journeys.sale_last_touch)
 inferred_visits = _metric_job(journeys.inferred_visits)
 second_purchase_curve = _metric_job(journeys.second_purchase_curve)
 sales_cube = _metric_job(summaries.sales_cube)
+channel_contribution = _metric_job(attribution.channel_contribution)
+category_sales_forecast = _metric_job(forecast.category_sales_forecast)
+
+
+def sales_mart(spark: SparkSession, source_dir: str, as_of=None, output: str | None = None) -> DataFrame:
+    """Write the sales table for reports, and the rejected sales, to a new folder; return the first."""
+    path = output or shared_folder(spark, "sales_mart", uuid.uuid4().hex)
+    mart.write_sales_mart(load_folder(spark, source_dir), reporting_time(spark, as_of), path)
+    return mart.mart_sales(spark, path)
+
+
+def related_products(spark: SparkSession, source_dir: str, product_id: int = 200042) -> DataFrame:
+    """Products that share baskets with the given one, directly or over other products."""
+    shared_folder(spark)  # its rounds are checkpointed
+    return recommendations.related_products(load_folder(spark, source_dir), product_id)
 
 
 def buyer_overlap(spark: SparkSession, source_dir: str, first_day: dt.date = dt.date(2025, 1, 1),
