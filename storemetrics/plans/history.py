@@ -128,6 +128,19 @@ def weekly_promotion_orders(
     ).orderBy("week_start")
 
 
+def _purchase_events(tables: Tables, segment: Segment) -> DataFrame:
+    return tables.member_actions.where(
+        (F.col("action_type") == "purchase")
+        & F.col("action_at").isNotNull()
+        & F.col("referrer").isin(segment.channel_codes())
+    )
+
+
+def purchase_event_span(tables: Tables, segment: Segment = EVERYONE) -> DataFrame:
+    """One row with the times of the first and last purchase event: lo, hi."""
+    return _purchase_events(tables, segment).agg(F.min("action_at").alias("lo"), F.max("action_at").alias("hi"))
+
+
 def weekly_orders_backfill(
     tables: Tables,
     first_week: dt.date | None = None,
@@ -140,18 +153,14 @@ def weekly_orders_backfill(
     Events are counted per member and week before meeting the members table.
     Without bounds the range spans every week holding a purchase event.
     """
-    events = tables.member_actions.where(
-        (F.col("action_type") == "purchase")
-        & F.col("action_at").isNotNull()
-        & F.col("referrer").isin(segment.channel_codes())
-    )
+    events = _purchase_events(tables, segment)
     bounds = None
     if first_week is not None:
         lo = week_start(as_timestamp(first_week))
         hi = week_start(as_timestamp(last_week)) + WEEK
         events = events.where(Period(lo, hi).contains("action_at"))
     else:
-        bounds = events.agg(F.min("action_at").alias("lo"), F.max("action_at").alias("hi"))
+        bounds = purchase_event_span(tables, segment)
     per_member = events.groupBy("customer_id", monday_of("action_at").alias("week_start")).agg(
         F.count(F.lit(1)).alias("n")
     )

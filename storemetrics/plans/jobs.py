@@ -17,8 +17,9 @@ import uuid
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from storemetrics.functions.periods import as_timestamp
+from storemetrics.functions.periods import as_timestamp, ntz, week_start
 from storemetrics.model import EVERYONE, WOMEN_30_PLUS_FOUR_CHANNELS, Segment
 from storemetrics.plans import attribution, cleaning, forecast, history, insights, journeys, mart, members
 from storemetrics.plans import overview, pages, recommendations, retention, summaries, weekly, yearly
@@ -218,9 +219,12 @@ def weekly_orders_backfill(
 
     The result is written partitioned by ``week_start`` with dynamic
     partition overwrite, so rerunning a range replaces only its weeks; the
-    rows read back from the written weeks are returned.
+    rows read back from the written weeks are returned.  Without a range, that
+    of the purchase events is looked up once.
     """
     tables = load_folder(spark, source_dir)
+    if first_week is None:
+        first_week, last_week = history.purchase_event_span(tables, segment).first()
     result = history.weekly_orders_backfill(tables, first_week, last_week, segment)
     path = output or shared_folder(spark, "weekly_orders_backfill")
     (
@@ -229,9 +233,11 @@ def weekly_orders_backfill(
         .partitionBy("week_start")
         .parquet(path)
     )
-    weeks = result.select("week_start")
     written = spark.read.schema(result.schema).parquet(path)
-    return written.join(weeks, "week_start", "left_semi").select("week_start", "orders").orderBy("week_start")
+    in_range = F.lit(False)
+    if first_week is not None:
+        in_range = F.col("week_start").between(*(ntz(week_start(as_timestamp(w))) for w in (first_week, last_week)))
+    return written.where(in_range).select("week_start", "orders").orderBy("week_start")
 
 
 def _page_job(page: str):
@@ -312,9 +318,13 @@ def weekly_funnel_stream(spark: SparkSession, source_dir: str, state_dir: str |
     tables = load_folder(spark, source_dir)
     events = streaming.read_stream(spark, "member_actions", _path(source_dir, "member_actions"),
                                    max_files_per_trigger)
-    current = streaming.weekly_funnel_counts(events, tables.members, segment)
-    streaming.run_stream(current, result, checkpoint)
-    return streaming.latest_result(spark, result, current.schema).select("week_start", "action_type", "customer_count")
+
+    def count(new: DataFrame) -> DataFrame:
+        return streaming.weekly_funnel_counts(new, tables.members, segment)
+
+    streaming.add_up_stream(events, count, "customer_count", result, checkpoint)
+    current = streaming.latest_result(spark, result, count(tables.member_actions).schema)
+    return current.select("week_start", "action_type", "customer_count")
 
 
 def sale_tracking_stream(spark: SparkSession, source_dir: str, state_dir: str | None = None,

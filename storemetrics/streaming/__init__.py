@@ -2,6 +2,7 @@
 
 from storemetrics.streaming.streams import (
     activity_freshness,
+    add_up_stream,
     channel_purchase_counts,
     channel_purchase_share_from_counts,
     latest_result,
@@ -14,6 +15,7 @@ from storemetrics.streaming.tracking import follow_sales, overdue_sales
 
 __all__ = [
     "activity_freshness",
+    "add_up_stream",
     "channel_purchase_counts",
     "channel_purchase_share_from_counts",
     "follow_sales",

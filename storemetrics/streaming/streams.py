@@ -6,12 +6,15 @@ writes the complete current result as a new ``batch_id`` partition of a
 result table.  Partitions are moved into place when the write commits, and a
 micro-batch replayed after a failure overwrites its own partition, so a
 restart from the checkpoint neither recounts nor skips rows.  No watermark
-is set: late rows always count in their own month or week.
+is set: late rows always count in their own month or week.  Of the results that
+one run writes, it keeps the newest ones and removes the others.
 """
 
 from __future__ import annotations
 
 import os
+from collections import deque
+from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +26,15 @@ from storemetrics.model import EVERYONE, Segment
 from storemetrics.operators.core import share_of_total, segment_events
 from storemetrics.sources.loader import conform
 
+#: Results of a run that stay, so that readers can finish with one that is no longer the newest.
+KEPT_RESULTS = 10
+
+
+def _file_system(spark: SparkSession, path: str):
+    """``path`` and its file system, in whatever store Spark reads."""
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return file, file.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
 
 def read_stream(
     spark: SparkSession, table: str, path: str, max_files_per_trigger: int | None = None
@@ -36,8 +48,8 @@ def read_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)  # in whatever store Spark reads
-    if file.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(file).isFile():
+    file, store = _file_system(spark, path)
+    if store.getFileStatus(file).isFile():
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     return conform(table, reader.parquet(path))
@@ -45,13 +57,20 @@ def read_stream(
 
 def latest_result(spark: SparkSession, result_path: str, schema: StructType) -> DataFrame:
     """The newest complete result of a stream with rows of ``schema``; no rows if it has found none yet."""
-    written = StructType([*schema.fields, StructField("batch_id", LongType())])
-    table = spark.read.schema(written).parquet(result_path)
-    newest = table.select(F.max("batch_id")).scalar()
-    return table.where(F.col("batch_id") == newest).drop("batch_id")
+    return _newest_result(_results(spark, result_path, schema))
+
+
+def _results(spark: SparkSession, result_path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(result_path)
+
+
+def _newest_result(results: DataFrame) -> DataFrame:
+    return results.where(F.col("batch_id") == results.select(F.max("batch_id")).scalar()).drop("batch_id")
 
 
 def _write_batch(result_path: str):
+    made: deque[int] = deque()
+
     def write(batch: DataFrame, batch_id: int) -> None:
         (
             batch.withColumn("batch_id", F.lit(batch_id))
@@ -60,10 +79,35 @@ def _write_batch(result_path: str):
             .partitionBy("batch_id")
             .parquet(result_path)
         )
+        made.append(batch_id)
+        if len(made) > KEPT_RESULTS:
+            old, store = _file_system(batch.sparkSession, f"{result_path}/batch_id={made.popleft()}")
+            store.delete(old, True)
 
     return write
 
 
+def add_up_stream(rows: DataFrame, count: Callable[[DataFrame], DataFrame], total: str, result_path: str, checkpoint: str):
+    """Process every new row of a stream, adding each micro-batch's counts to the result before it.
+
+    ``count`` turns rows into counts ``total`` per all its other columns.  It
+    runs as a batch query, so it may sum up busy keys before it joins them.
+    """
+    write = _write_batch(result_path)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        counts = count(batch)
+        keys = [c for c in counts.columns if c != total]
+        if batch_id:
+            before = _results(batch.sparkSession, result_path, counts.schema).where(F.col("batch_id") < batch_id)
+            counts = counts.unionByName(_newest_result(before)).groupBy(*keys).agg(F.sum(total).alias(total))
+        write(counts, batch_id)
+
+    query = rows.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
+
+
 def run_stream(
     aggregated: DataFrame, result_path: str, checkpoint: str, available_now: bool = True
 ):
@@ -122,16 +166,18 @@ def weekly_funnel_counts(events: DataFrame, members: DataFrame, segment: Segment
     """Per event week and raw action type, the segment's kept member-event pairs.
 
     Each week is judged as the weekly page would judge it on the Monday
-    after: ages are taken at ``week_start + 7 days``.
+    after: ages are taken at ``week_start + 7 days``.  Events are counted per
+    member first, so a busy member joins as a row per week and action type.
     """
     kept_events = segment_events(events.where(F.col("action_at").isNotNull()), segment).select(
         "customer_id", "action_type", monday_of("action_at").alias("week_start")
     )
+    per_member = kept_events.groupBy("customer_id", "week_start", "action_type").agg(F.count(F.lit(1)).alias("n"))
     kept_members = members.where(
         F.col("gender").isin(segment.gender_codes()) & F.col("birth").isNotNull()
     ).select("customer_id", "birth")
     shown_on = F.date_add(F.to_date("week_start"), 7)
-    pairs = kept_events.join(kept_members, "customer_id").where(
+    pairs = per_member.join(kept_members, "customer_id").where(
         age_group("birth", shown_on).isin(segment.age_group_labels())
     )
-    return pairs.groupBy("week_start", "action_type").agg(F.count(F.lit(1)).alias("customer_count"))
+    return pairs.groupBy("week_start", "action_type").agg(F.sum("n").alias("customer_count"))

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from compare import diff
 from conftest import data_dir
-from fixtures import rows
+from fixtures import ACTIONS, make_tables, rows, ts
 from storemetrics.plans import jobs, overview
 from storemetrics.plans.history import monthly_sales_summary
 from storemetrics.sources.loader import load_folder
+from storemetrics.streaming import streams
 
 PARTS = 4
 
@@ -99,3 +100,23 @@ def _batch_answer(spark, stream):
         for action_type, n in rows(weekly_funnel(tables, start + dt.timedelta(days=7))):
             out.append((start, action_type, n))
     return out
+
+
+def test_busy_member_and_old_results(spark, tmp_path, monkeypatch):
+    """One member holds a third of the events; of eight results the run keeps three."""
+    monkeypatch.setattr(streams, "KEPT_RESULTS", 3)
+    source, result = tmp_path / "source", str(tmp_path / "result")
+    busy = [(1, 10, "view", ts("2025-03-04 09:00:00"), "direct")] * 40
+    shop = make_tables(spark, actions=[*busy, *ACTIONS] * 2)
+    shop.member_actions.repartition(8).write.parquet(str(source))
+    events = streams.read_stream(spark, "member_actions", str(source), 1)
+
+    def count(new):
+        return streams.weekly_funnel_counts(new, shop.members)
+
+    want = rows(count(shop.member_actions))
+    for _ in range(2):  # a second run finds nothing new
+        streams.add_up_stream(events, count, "customer_count", result, str(tmp_path / "checkpoint"))
+        assert diff(rows(streams.latest_result(spark, result, count(shop.member_actions).schema)), want) == []
+    assert len(glob.glob(os.path.join(result, "batch_id=*"))) == 3
+    assert (ts("2025-03-03 00:00:00"), "view", 80) in want
