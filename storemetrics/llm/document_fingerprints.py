@@ -8,16 +8,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storemetrics.llm.id_ranges import range_of, range_starts, shuffle_partitions
+from storemetrics.llm.id_ranges import range_of, range_starts, tasks_for
 from storemetrics.llm.minhash import fingerprint, likeness
 
+#: Text of a range of documents.
+RANGE_BYTES = 4 << 20
 RESULT = (
     "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
     "near_edited double, near_next double"
 )
 
 
-def fingerprint_documents(docs: DataFrame) -> DataFrame:
+def fingerprint_documents(docs: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """MinHash fingerprints, and how alike they find an edited copy and the next document.
 
     The edited copy has the last quarter of the code points replaced by the
@@ -28,7 +30,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     Documents are dealt into ranges of doc_id.  The first document of a range
     also visits the range before it, so each text is shuffled once.
     """
-    starts = range_starts(docs, 2 * shuffle_partitions(docs))
+    starts = range_starts(docs, range_bytes)
     ranges = max(1, len(starts))
     own = range_of(starts, F.col("doc_id").cast("long"))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), own.alias("own"))
@@ -65,4 +67,4 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
             "near_next": pa.array(likeness(prints, found["next"]), pa.float64()),
         })
 
-    return rows.groupBy("range").applyInArrow(compare, RESULT)
+    return rows.repartition(tasks_for(ranges), "range").groupBy("range").applyInArrow(compare, RESULT)

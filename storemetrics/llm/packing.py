@@ -16,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storemetrics.llm.id_ranges import tasks_for, text_bytes
 from storemetrics.llm.word_ids import WordIds
 
-#: Documents of a group on average; their tokens are in memory together.
-GROUP_DOCUMENTS = 1024
+#: Text of a group on average; its tokens are in memory together.
+GROUP_BYTES = 4 << 20
 #: Sequence numbers that each group may use.
 GROUP_SEQUENCES = 1 << 32
 END_OF_DOCUMENT = 1
@@ -83,7 +84,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, sequence_tokens: int =
     sequence of a group may stay short.  A null or empty text is its end token
     alone; repeated rows are packed as often as they occur.
     """
-    groups = max(1, math.ceil(docs.count() / GROUP_DOCUMENTS))
+    groups = math.ceil((docs.agg(F.sum(text_bytes())).first()[0] or 1) / GROUP_BYTES)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = WordIds(tokenizer_path)
@@ -131,4 +132,4 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, sequence_tokens: int =
         encode, "doc_id long, start long, doc_tokens long, token_ids binary"
     )
     dealt = F.pmod(F.xxhash64("doc_id", "start", "doc_tokens", F.lit(seed)), F.lit(groups))
-    return pieces.groupBy(dealt.alias("group")).applyInArrow(pack, RESULT)
+    return pieces.withColumn("group", dealt).repartition(tasks_for(groups), "group").groupBy("group").applyInArrow(pack, RESULT)

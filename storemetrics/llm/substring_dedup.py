@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from storemetrics.llm.columns import others
-from storemetrics.llm.id_ranges import range_of, range_starts, shuffle_partitions
+from storemetrics.llm.id_ranges import range_of, range_starts, tasks_for
 from storemetrics.llm.rolling import corpus_windows
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+#: Text of a range of documents; a task needs about twenty times as much memory.
+RANGE_BYTES = 4 << 20
 
 
 def _pack(ascending: np.ndarray) -> bytes:
@@ -50,7 +52,7 @@ def _cut(text: str, spans: list[tuple[int, int]]) -> str:
     return b"".join([*kept, data[last:]]).decode()
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 13, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Remove each word covered by a window whose words also start in a document of smaller doc_id.
 
     Words are runs of anything but ASCII white space, compared unchanged;
@@ -61,13 +63,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     Rows with the same doc_id don't count as repeats of each other, nor do
     rows with a null doc_id, which come after all others.  Columns of ``docs``
     named like an added one are replaced; the others come back unchanged.
+
+    Each range sends a row to every bucket of hashes, so tasks with more memory
+    than usual should get a larger ``range_bytes`` on very large corpora.
     """
     docs = docs.select(others(docs, "n_words", "n_removed", "removed"))
-    partitions = shuffle_partitions(docs)
-    starts = range_starts(docs, 2 * partitions)
-    buckets = 2 * partitions
+    starts = range_starts(docs, range_bytes)
+    buckets = max(1, len(starts))
+    tasks = tasks_for(buckets)
     row = F.struct(*others(docs, "text")).alias("row")
-    placed = docs.select("doc_id", "text", row, range_of(starts, docs["doc_id"]).alias("_range")).repartition(partitions, "_range")
+    placed = docs.select("doc_id", "text", row, range_of(starts, docs["doc_id"]).alias("_range")).repartition(tasks, "_range")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,8 +133,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
 
     earlier = (
         placed.mapInArrow(send, "bucket int, _range int, hashes binary")
+        .repartition(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(repeated, "_range int, hashes binary")
+        .repartition(tasks, "_range")
     )
     found = StructType([
         placed.schema["row"], StructField("text", StringType()), StructField("n_words", LongType()), StructField("n_removed", LongType()),
