@@ -72,7 +72,9 @@ def near_fingerprints(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
         raise ValueError("max_bits must be 0, 1 or 2: wider distances leave posting lists unbounded")
     keys = [sum(0xFF << 8 * i for i in kept) for kept in combinations(range(8), 8 - max_bits)]
     signed = [k - (1 << 64) if k >> 63 else k for k in keys]
-    entries = distinct.select(
+    # small rows end up in few tasks, and each of them becomes as many as there are keys
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entries = distinct.repartition(tasks, "fingerprint").select(
         "fingerprint",
         F.explode(F.array(*(F.struct(F.lit(i).alias("positions"), F.col("fingerprint").bitwiseAND(F.lit(k)).alias("held"))
                             for i, k in enumerate(signed)))).alias("key"),
