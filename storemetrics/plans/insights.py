@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storemetrics.functions.labels import channel_label
@@ -12,6 +12,8 @@ from storemetrics.model import Tables
 from storemetrics.operators.timelines import agreed
 
 MONEY = "decimal(28,2)"
+#: What a span of a visit can hold: single steps, and steps of which none is earlier than the one before.
+STEPS = ("viewed", "added", "bought", "carted", "added_bought", "purchased")
 
 
 def sale_channels(events: DataFrame) -> DataFrame:
@@ -114,33 +116,47 @@ def products_bought_together(tables: Tables, as_of=None) -> DataFrame:
     )
 
 
+def joined_spans(spans: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """One span per ``keys`` from its shorter ones in ``order``: when it starts and which steps it holds one after the other."""
+    before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+    def earlier(step: str) -> Column:
+        return F.coalesce(F.max(step).over(before), F.lit(False))
+
+    placed = (
+        spans.withColumn("view_before", earlier("viewed"))
+        .withColumn("add_before", earlier("added"))
+        .withColumn("carted", F.expr("carted or (view_before and added)"))
+        .withColumn("carted_before", earlier("carted"))
+        .withColumn("purchased", F.expr("purchased or (view_before and added_bought) or (carted_before and bought)"))
+        .withColumn("added_bought", F.expr("added_bought or (add_before and bought)"))
+    )
+    return placed.groupBy(*keys).agg(F.min("started").alias("started"), *(F.max(c).alias(c) for c in STEPS))
+
+
 def visit_funnel(visits: DataFrame) -> DataFrame:
     """Per week, visits that viewed a product, then put it in the cart, then bought it.
 
-    A visit belongs to the week it starts in.  Repeated events are removed
-    first, so what is left of a product in a visit is bounded by its length.
+    A visit belongs to the week it starts in.  Events are put in order inside
+    each hour first and the hours after that, so a visit with a large share of
+    all events isn't sorted in one task.
     """
-    step = F.when(F.col("action_type").isin("view", "add_to_cart", "purchase"), F.col("action_type"))
-    events = (
+    product = ["visit_id", "product_id"]
+    instants = (
         visits.where("visit_id is not null and product_id is not null and action_at is not null")
-        .select("visit_id", "product_id", "action_at", step.alias("step"))
-        .distinct()
-    )
-    # up to and including other events of the same instant
-    so_far = Window.partitionBy("visit_id", "product_id").orderBy("action_at").rangeBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-
-    def follows(name: str, earlier: str):
-        return (F.coalesce("step", F.lit("")) == name) & F.max(earlier).over(so_far)
-
-    steps = (
-        events.withColumn("viewed", F.coalesce(F.col("step") == "view", F.lit(False)))
-        .withColumn("carted", follows("add_to_cart", "viewed"))
-        .withColumn("purchased", follows("purchase", "carted"))
+        .groupBy(*product, F.col("action_at").alias("started"))
+        .agg(*(F.coalesce(F.max(F.col("action_type") == action), F.lit(False)).alias(step)
+               for step, action in (("viewed", "view"), ("added", "add_to_cart"), ("bought", "purchase"))))
+        .withColumn("hour", F.date_trunc("hour", "started"))
+        .withColumn("carted", F.expr("viewed and added"))
+        .withColumn("added_bought", F.expr("added and bought"))
+        .withColumn("purchased", F.expr("carted and bought"))
     )
+    hours = joined_spans(instants, [*product, "hour"], "started")
     reached = ("viewed", "carted", "purchased")
-    per_visit = steps.groupBy("visit_id").agg(F.min("action_at").alias("started"), *(F.max(c).alias(c) for c in reached))
+    per_visit = joined_spans(hours, product, "hour").groupBy("visit_id").agg(
+        F.min("started").alias("started"), *(F.max(c).alias(c) for c in reached)
+    )
     return (
         per_visit.groupBy(monday_of("started").alias("week_start"))
         .agg(F.count(F.lit(1)).alias("visits"), *(F.count_if(c).alias(c) for c in reached))
