@@ -53,6 +53,36 @@ def test_monthly_channel_revenue(spark, tables):
     assert sorted(rows(insights.monthly_channel_revenue(tables)), key=str) == sorted(((*k, *v) for k, v in want.items()), key=str)
 
 
+def test_promotion_category_sales(spark, tables):
+    catalogue = defaultdict(set)
+    for r in tables.products.collect():
+        if r.product_id is not None and r.category is not None:
+            catalogue[r.product_id].add(r.category)
+    categories = sorted(set().union(*catalogue.values()))
+    published = {(r.promotion_id, r.published_at) for r in tables.promotions.collect() if r.promotion_id is not None and r.published_at}
+    ids = sorted({i for i, _ in published})
+    covered = [(i, categories[(i + k) % len(categories)]) for i in ids for k in (0, 1, 1)] + [(ids[0], None), (None, categories[0])]
+    times = [r.transaction_at for r in tables.purchases.collect() if r.transaction_at]
+    first, last, week = min(times), max(times), dt.timedelta(7)
+    sales = defaultdict(list)
+    for r in tables.purchases.collect():
+        for category in catalogue.get(r.product_id, ()) if r.transaction_at else ():
+            sales[category].append((r.transaction_at, r.total))
+    want = []
+    for i, category in {c for c in covered if None not in c}:
+        for at in (at for j, at in published if j == i):
+            orders, revenue = [], []
+            for start, end in ((at - week, at), (at, at + week)):
+                totals = [x for t, x in sales[category] if start <= t < end]
+                known = start >= first and end <= last
+                orders.append(len(totals) if known else None)
+                revenue.append(sum(x for x in totals if x is not None) if known and any(x is not None for x in totals) else None)
+            want.append((i, category, at, *orders, *revenue))
+    found = insights.promotion_category_sales(tables, spark.createDataFrame(covered, "promotion_id long, category string"))
+    assert sorted(rows(found), key=str) == sorted(want, key=str)
+    assert any(r[3] for r in want)
+
+
 def plain_funnel(events: list[tuple]) -> list[tuple]:
     visits = defaultdict(lambda: defaultdict(list))
     for visit, product, at, action in events:
