@@ -39,14 +39,41 @@ def latest_before(moments: DataFrame, events: DataFrame, key: str, at: str, valu
     )
 
 
+def _length(pause: dt.timedelta) -> Column:
+    if not dt.timedelta(0) < pause <= dt.timedelta(days=1):
+        raise ValueError("the pause must be longer than nothing and a day at most")
+    return F.expr(f"interval {int(pause.total_seconds())} seconds")
+
+
+def days_with_open_ends(events: DataFrame, key: str, at: str, pause: dt.timedelta) -> DataFrame:
+    """(key, day): the days at whose first or last midnight a run goes on.  Only events near midnight are compared."""
+    length, day, midnight = _length(pause), F.to_date(at), F.col("midnight").cast("timestamp_ntz")
+    return (
+        events.select(key, at, F.explode(F.array(day, F.date_add(day, 1))).alias("midnight"))
+        .where((F.col(at) > midnight - length) & (F.col(at) < midnight + length))
+        .groupBy(key, "midnight")
+        .agg(F.max(F.when(F.col(at) < midnight, F.col(at))).alias("before"), F.min(F.when(F.col(at) >= midnight, F.col(at))).alias("after"))
+        .where(F.col("after") < F.col("before") + length)
+        .select(key, F.explode(F.array(F.date_sub("midnight", 1), F.col("midnight"))).alias("day"))
+        .distinct()
+    )
+
+
+def with_starts_in_day(events: DataFrame, key: str, at: str, pause: dt.timedelta) -> DataFrame:
+    """``events``, which have their day, with started_at, where the run that each is in began; midnight ends every run."""
+    in_day = Window.partitionBy(key, "day").orderBy(at)
+    previous = F.lag(at).over(in_day)
+    begins = F.when(previous.isNull() | (F.col(at) >= previous + _length(pause)), F.col(at))
+    so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return events.withColumn("begins", begins).withColumn("started_at", F.last("begins", ignorenulls=True).over(so_far)).drop("begins")
+
+
 def run_starts(moments: DataFrame, key: str, at: str, pause: dt.timedelta) -> DataFrame:
     """``moments`` (key, at; one row for each instant) with started_at, where the run that each is in began.
 
     A run ends where ``pause`` or more passes without a moment; it may last for days.
     """
-    if not dt.timedelta(0) < pause <= dt.timedelta(days=1):
-        raise ValueError("the pause must be longer than nothing and a day at most")
-    length = F.expr(f"interval {int(pause.total_seconds())} seconds")
+    length = _length(pause)
     moments = moments.select(key, at, F.to_date(at).alias("day"))
     in_day, by_day = Window.partitionBy(key, "day").orderBy(at), Window.partitionBy(key).orderBy("day")
     days = moments.groupBy(key, "day").agg(F.max(at).alias("last_at")).withColumn("before", F.lag("last_at").over(by_day))

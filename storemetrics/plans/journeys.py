@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storemetrics.functions.labels import channel_label
 from storemetrics.model import DECLARED_COLUMNS, Tables
-from storemetrics.operators.timelines import agreed, latest_before, run_starts
+from storemetrics.operators.timelines import agreed, days_with_open_ends, latest_before, run_starts, with_starts_in_day
 
 #: How long an event before a sale may have led to it.
 TOUCH_DAYS = 7
@@ -40,25 +40,34 @@ def inferred_visits(tables: Tables, as_of=None) -> DataFrame:
     """Each member's events as visits that end with a pause of half an hour.
 
     Repeated events count once.  A visit's channel is that of its first
-    instant, if all events then carry the same code.  Events are summed up per
-    visit and product first, so different products need no set of their own.
+    instant, if all events then carry the same code.  Days without a visit
+    that lasts past midnight are dealt out once and finished in place; only
+    the others are put together across days.
     """
-    events = tables.member_actions.where("customer_id is not null and action_at is not null").select(*DECLARED_COLUMNS["member_actions"]).distinct()
-    starts = run_starts(events.select("customer_id", "action_at").distinct(), "customer_id", "action_at", VISIT_PAUSE)
+    known = tables.member_actions.where("customer_id is not null and action_at is not null")
+    # no day is NULL here; with the condition both joins below share one shuffle of the events
+    events = known.select(*DECLARED_COLUMNS["member_actions"]).distinct().withColumn("day", F.to_date("action_at")).where("day is not null")
+    open_days = days_with_open_ends(known, "customer_id", "action_at", VISIT_PAUSE)
+    within_day = events.join(open_days, ["customer_id", "day"], "left_anti")
+    past_midnight = events.join(open_days, ["customer_id", "day"], "left_semi")
+    starts = run_starts(past_midnight.select("customer_id", "action_at").distinct(), "customer_id", "action_at", VISIT_PAUSE)
+    return _visits(with_starts_in_day(within_day, "customer_id", "action_at", VISIT_PAUSE), "customer_id", "day", "started_at").unionByName(
+        _visits(past_midnight.join(starts, ["customer_id", "action_at"]), "customer_id", "started_at")
+    )
+
+
+def _visits(events: DataFrame, *visit: str) -> DataFrame:
+    """A row for each visit.  Events are summed up per visit and product first, so different products need no set of their own."""
     first = F.col("action_at") == F.col("started_at")
-    per_product = (
-        events.join(starts, ["customer_id", "action_at"])
-        .groupBy("customer_id", "started_at", "product_id")
-        .agg(
-            F.max("action_at").alias("ended_at"),
-            F.count(F.lit(1)).alias("actions"),
-            F.count_if(F.col("action_type") == "purchase").alias("purchases"),
-            F.count_if(first).alias("first_events"),
-            agreed("referrer", first).alias("referrer"),
-        )
+    per_product = events.groupBy(*visit, "product_id").agg(
+        F.max("action_at").alias("ended_at"),
+        F.count(F.lit(1)).alias("actions"),
+        F.count_if(F.col("action_type") == "purchase").alias("purchases"),
+        F.count_if(first).alias("first_events"),
+        agreed("referrer", first).alias("referrer"),
     )
     return (
-        per_product.groupBy("customer_id", "started_at")
+        per_product.groupBy(*visit)
         .agg(
             F.max("ended_at").alias("ended_at"),
             F.sum("actions").alias("actions"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import defaultdict
 from decimal import Decimal
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from fixtures import ACTIONS_SCHEMA, PURCHASES_SCHEMA, make_tables, rows, ts
 from storemetrics.model import CHANNEL_LABELS
-from storemetrics.operators.timelines import run_starts
+from storemetrics.operators.timelines import days_with_open_ends, run_starts
 from storemetrics.plans import jobs, journeys, pages, summaries
 from storemetrics.sources.loader import load_folder
 
@@ -74,6 +75,24 @@ def test_visits_match_plain_walk(spark, shop):
     assert sorted(map(str, got)) == sorted(map(str, want))
 
 
+def plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_visits_within_a_day_are_not_dealt_out_again(spark, shop):
+    within_day = plan(journeys.inferred_visits(make_tables(spark, actions=shop[1]))).split("\n   +- ")[0]
+    assert re.search(r"hashpartitioning\(customer_id#\d+L, day#", within_day)
+    assert not re.search(r"hashpartitioning\([^)]*started_at", within_day)
+
+
+def test_days_with_open_ends(spark):
+    times = ["01-01 23:40", "01-02 00:09", "01-02 23:40", "01-03 00:10", "01-05 00:00", "01-06 23:59", "01-07 12:00", "01-08 00:00"]  # made up
+    events = spark.createDataFrame([(1, ts(f"2025-{t}:00")) for t in times] + [(2, ts("2025-01-05 23:59:00"))], "member long, at timestamp_ntz")
+    assert {(r.member, str(r.day)) for r in days_with_open_ends(events, "member", "at", dt.timedelta(minutes=30)).collect()} == {(1, "2025-01-01"), (1, "2025-01-02")}
+    day = dt.timedelta(days=1)
+    assert {str(r.day)[8:] for r in days_with_open_ends(events, "member", "at", day).collect()} == {"01", "02", "03", "06", "07", "08"}
+
+
 def test_a_run_can_last_for_days(spark):
     hours = [(1, ts("2025-01-01 00:00:00") + dt.timedelta(hours=20 * i)) for i in range(9)] + [(1, ts("2025-02-01 00:00:00"))]
     starts = run_starts(spark.createDataFrame(hours, "member long, at timestamp_ntz"), "member", "at", dt.timedelta(days=1))
