@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storemetrics.functions.periods import date_lit, month_start
@@ -81,8 +81,10 @@ def sale_amount_quantiles(spark: SparkSession, path: str, first_month: dt.date,
 def sales_cube(tables: Tables, as_of=None) -> DataFrame:
     """Sales, revenue and distinct buyers for every combination of month, category and gender, with all subtotals.
 
-    Sales are summed up per buyer and combination first.  Each buyer then
-    counts once in every combination and subtotal that they are part of.
+    Sales are summed up per buyer, month and category first.  A buyer counts
+    in a subtotal at the first of their rows in it, so the subtotals are taken
+    from a row per combination instead of from copies of every buyer's rows.
+    Buyers have one gender each, so those of all genders can be added up.
     """
     keys = {"month": "all_months", "category": "all_categories", "gender": "all_genders"}
     gender = F.when(F.col("gender") == "F", "女").when(F.col("gender") == "M", "男")
@@ -93,17 +95,29 @@ def sales_cube(tables: Tables, as_of=None) -> DataFrame:
         .join(_catalogue(tables), "product_id", "left")
         .groupBy("customer_id", "month", "category")
         .agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
+    )
+
+    def is_first(within: list[str], order: list[str]) -> Column:
+        return F.row_number().over(Window.partitionBy("customer_id", *within).orderBy(*order)) == 1
+
+    known = F.col("customer_id").isNotNull()
+    # by what is summed over: nothing, months, categories, both
+    buyers = [F.count_if(known), *(F.count_if(known & F.col(first)) for first in ("first_in_category", "first_in_month", "first_of_all"))]
+    combined = (
+        per_buyer.withColumn("first_of_all", is_first([], ["category", "month"]))  # in the order of the next, for one sort
+        .withColumn("first_in_category", is_first(["category"], ["month"]))
+        .withColumn("first_in_month", is_first(["month"], ["category"]))
         .join(members, "customer_id", "left")
+        .groupBy(*keys)
+        .agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"), F.array(*buyers).alias("buyers"))
     )
     in_cube = (
-        per_buyer.select("*", F.explode(F.array(*(F.lit(n) for n in range(2 ** len(keys))))).alias("over"))
+        combined.select("*", F.explode(F.array(*(F.lit(n) for n in range(2 ** len(keys))))).alias("over"))
         .withColumns({all_of: F.col("over").bitwiseAND(F.lit(1 << i)) > 0 for i, all_of in enumerate(keys.values())})
         .withColumns({key: F.when(~F.col(all_of), F.col(key)) for key, all_of in keys.items()})
     )
-    combination = [*keys, *keys.values()]
-    return (
-        in_cube.groupBy("customer_id", *combination)
-        .agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
-        .groupBy(*combination)
-        .agg(F.sum("orders").alias("orders"), F.sum("revenue").cast("decimal(28,2)").alias("revenue"), F.count("customer_id").alias("buyers"))
+    return in_cube.groupBy(*keys, *keys.values()).agg(
+        F.sum("orders").alias("orders"),
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+        F.sum(F.get("buyers", F.col("over").bitwiseAND(F.lit(3)))).alias("buyers"),
     )

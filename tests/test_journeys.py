@@ -93,6 +93,10 @@ def test_days_with_open_ends(spark):
     assert {str(r.day)[8:] for r in days_with_open_ends(events, "member", "at", day).collect()} == {"01", "02", "03", "06", "07", "08"}
 
 
+def test_cube_copies_no_buyers_for_its_subtotals(spark, shop):
+    assert "customer_id" not in plan(summaries.sales_cube(make_tables(spark, purchases=shop[0]))).split("Generate explode")[0]
+
+
 def test_a_run_can_last_for_days(spark):
     hours = [(1, ts("2025-01-01 00:00:00") + dt.timedelta(hours=20 * i)) for i in range(9)] + [(1, ts("2025-02-01 00:00:00"))]
     starts = run_starts(spark.createDataFrame(hours, "member long, at timestamp_ntz"), "member", "at", dt.timedelta(days=1))
