@@ -3,7 +3,7 @@
 The models are counted from every labelled document and hold every sequence of
 characters in them, so they grow until all that a language uses are known.  A
 text gets the language with the lowest cross-entropy per character.  How far that language must lead,
-and how high its cross-entropy may be, is calibrated on labelled documents.
+and how high its cross-entropy may be, is calibrated on every different labelled text.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from storemetrics.llm.char_models import CharModels, sequences
 from storemetrics.llm.columns import others
 
 UNKNOWN = "und"
-#: Different texts of each language that set the calibration, or about so many.
-CALIBRATION_DOCUMENTS = 2000
+#: Sharpnesses of the score that are tried.
+SHARPNESSES = 2.0 ** np.arange(-3, 5)
 #: Characters counted before they are summed.
 BLOCK = 1 << 22
 #: Deviations from its language's usual cross-entropy beyond which a text is rejected.
@@ -102,48 +102,53 @@ def learn_languages(docs: DataFrame) -> LanguageModel | None:
     return model
 
 
-def _calibration_texts(labelled: DataFrame) -> DataFrame:
-    """Different texts (text, lang) of every language: all of a rare one, those with the least hashes of others."""
-    place = F.xxhash64("text") / F.lit(2.0**64) + 0.5
-    texts = labelled.where(F.col("text").rlike(r"\p{L}")).select("text", "lang", place.alias("place"))
-    sizes = texts.groupBy("lang").agg(F.approx_count_distinct("place", 0.02).alias("texts"))
-    # the count is an estimate, so a language just over the limit still gives all it has
-    share = F.when(F.col("texts") <= 1.1 * CALIBRATION_DOCUMENTS, 2.0).otherwise(CALIBRATION_DOCUMENTS / F.col("texts"))
-    return texts.join(F.broadcast(sizes), "lang").where(F.col("place") < share).select("text", "lang").distinct()
+def _scored_texts(labelled: DataFrame, model: LanguageModel) -> DataFrame:
+    """Every different text of each language once: its length, the cross-entropy in its own language, and the loss at each sharpness."""
+    names, losses = model.models.languages, [f"loss_{i}" for i in range(len(SHARPNESSES))]
+    shared = labelled.sparkSession.sparkContext.broadcast(model.models)
 
-
-def _calibrate(model: LanguageModel, labelled: DataFrame) -> None:
-    rows = [r for r in _entropies(_calibration_texts(labelled), model).collect() if r["length"]]
-    names = model.models.languages
-    length = np.array([r["length"] for r in rows])
-    entropy = np.array([r["entropy"] for r in rows]).reshape(len(rows), len(names))
-    truth = np.array([names.index(r["lang"]) for r in rows], int)
-    own = entropy[np.arange(len(rows)), truth]
-    lead = (entropy - own[:, None]) * np.sqrt(length)[:, None]
-    losses = {s: np.log(np.exp(np.minimum(-s * lead, 50)).sum(1)).sum() for s in 2.0 ** np.arange(-3, 5)}
-    model.sharpness = min(losses, key=losses.get, default=1.0)
-    model.usual, model.spread, model.floor = (np.zeros(len(names)) for _ in range(3))
-    for i in range(len(names)):
-        mine = own[truth == i], length[truth == i]
-        if not len(mine[0]):
-            model.usual[i] = np.inf
-            continue
-        model.usual[i] = np.average(mine[0], weights=mine[1])
-        off = mine[0] - model.usual[i]
-        model.floor[i] = max(LEAST_DEVIATION, np.sqrt(np.average(off**2, weights=mine[1])))
-        model.spread[i] = max(1.0, np.sqrt(np.mean(off**2 * mine[1])))
-
-
-def _entropies(rows: DataFrame, model: LanguageModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [model.models.cross_entropies(t.as_py()) for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays(
-                [batch["lang"], pa.array([n for n, _ in found], pa.int64()), pa.array([list(e) for _, e in found], pa.list_(pa.float64()))],
-                names=["lang", "length", "entropy"],
-            )
+            rows = []
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"], strict=True):
+                length, entropy = shared.value.cross_entropies(text.as_py())
+                own = entropy[names.index(lang)]
+                lead = (entropy - own) * np.sqrt(length)
+                rows.append((length, own, *np.log(np.exp(np.minimum(-SHARPNESSES[:, None] * lead, 50)).sum(1))))
+            scores = np.array(rows, float).reshape(len(rows), 2 + len(losses))
+            yield pa.RecordBatch.from_arrays([batch["lang"], batch["digest"], *map(pa.array, scores.T)], names=["lang", "digest", "length", "own", *losses])
+
+    # copies are told by their digests, so no text is shuffled
+    scored = labelled.select("lang", "text", F.unhex(F.sha2("text", 256)).alias("digest")).mapInArrow(
+        run, "lang string, digest binary, " + ", ".join(f"{c} double" for c in ("length", "own", *losses))
+    )
+    return scored.where("length > 0").dropDuplicates(["lang", "digest"])
+
 
-    return rows.select("lang", "text").mapInArrow(run, "lang string, length long, entropy array<double>")
+def _calibrate(model: LanguageModel, labelled: DataFrame) -> None:
+    names = model.models.languages
+    weighted = F.col("length") * F.col("own")
+    found = (
+        _scored_texts(labelled, model)
+        .groupBy("lang")
+        .agg(
+            F.count(F.lit(1)).alias("texts"),
+            F.sum("length").alias("length"),
+            F.sum(weighted).alias("total"),
+            F.sum(weighted * F.col("own")).alias("squares"),
+            F.array(*(F.sum(f"loss_{i}") for i in range(len(SHARPNESSES)))).alias("losses"),
+        )
+        .collect()
+    )
+    if found:
+        model.sharpness = float(SHARPNESSES[np.sum([r["losses"] for r in found], axis=0).argmin()])
+    model.usual, model.spread, model.floor = np.full(len(names), np.inf), np.zeros(len(names)), np.zeros(len(names))
+    for r in found:
+        i = names.index(r["lang"])
+        model.usual[i] = r["total"] / r["length"]
+        off = max(0.0, r["squares"] - r["total"] * model.usual[i])
+        model.floor[i] = max(LEAST_DEVIATION, np.sqrt(off / r["length"]))
+        model.spread[i] = max(1.0, np.sqrt(off / r["texts"]))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:

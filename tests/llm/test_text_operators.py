@@ -231,20 +231,32 @@ def test_language_identification(spark):
     assert language_id.learn_languages(odd) is None
 
 
-def test_rare_languages_reject_other_texts(spark, monkeypatch):
-    monkeypatch.setattr(language_id, "CALIBRATION_DOCUMENTS", 20)
+def test_rare_languages_reject_other_texts(spark):
     rng = random.Random(9)
     rows = [(i, " ".join(rng.choices(["lorem", "ipsum", "dolor", "amet"], k=20)), "aa", "") for i in range(400)]  # made-up languages
     rows += [(1000 + i, "lorem ipsum", "aa", "") for i in range(400)] + [(2000, "żółć wąż kość łza " * 5, "bb", "")]
     docs = spark.createDataFrame(rows, SCHEMA)
     model = language_id.learn_languages(docs)
     assert np.isfinite(model.usual).all()
-    texts = [(r.text, r.lang) for r in language_id._calibration_texts(docs).collect()]
-    assert len(texts) == len(set(texts)) < 60 and {lang for _, lang in texts} == {"aa", "bb"}
+    texts = [(bytes(r.digest), r.lang) for r in language_id._scored_texts(docs, model).collect()]
+    assert sorted(texts) == sorted({(sha256(text.encode()).digest(), lang) for _, text, lang, _ in rows})
     odd = spark.createDataFrame([(1, "żżż ććć łłł óóó ąąą " * 30, None, "")], SCHEMA)
     assert language_id.identify_languages(odd, model).first().lang_rejected
 
 
+def test_calibration_takes_every_text(spark):
+    rng = random.Random(6)
+    words = {"aa": ["lorem", "ipsum", "dolor", "amet"], "bb": ["żółć", "wąż", "kość", "łza"]}  # made-up languages
+    rows = [(i, " ".join(rng.choices(words[k], k=rng.randint(6, 30))), k, "") for i, k in enumerate(["aa"] * 5000 + ["bb"] * 50)]
+    model = language_id.learn_languages(spark.createDataFrame(rows + rows[:500], SCHEMA))
+    for i, lang in enumerate(model.models.languages):
+        scored = [model.models.cross_entropies(text) for text in {text for _, text, k, _ in rows if k == lang}]
+        length, own = np.array([n for n, _ in scored]), np.array([e[i] for _, e in scored])
+        usual = np.average(own, weights=length)
+        assert model.usual[i] == pytest.approx(usual, rel=1e-9)
+        assert model.spread[i] == pytest.approx(max(1, np.sqrt(np.mean((own - usual) ** 2 * length))), rel=1e-6)
+
+
 def test_toxicity(spark):
     rng = random.Random(4)
     words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(400)]
