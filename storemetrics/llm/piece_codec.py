@@ -6,17 +6,20 @@ the text and the merge's number in it, so every occurrence of a word has skips
 of its own, and a text gets the same pieces wherever and however often it is
 encoded.
 
-From the hashes follows how many merges are done before each skipped one.  So
-words without a skip are known at once, and what they become can be kept.
+From the hashes follows how many merges are done before each skipped one, and
+from SentencePiece's own segmentation how many each word has.  So only words with
+a skip are segmented anew.  What a word with one skip becomes depends on nothing
+but the merges done before it, and is kept under them.
 """
 
 from __future__ import annotations
 
 import functools
-import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
-from itertools import count, pairwise, repeat
+from itertools import chain, count, repeat
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +29,7 @@ from sentencepiece import SentencePieceProcessor
 from xxhash import xxh64_intdigest
 
 SPACE = "▁"
-#: No piece has a space after another character, so these are segmented alone.
-WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Words kept by a task with their pieces; at most about 60 MB.
+#: Words with skips kept by a task with their pieces; at most about 60 MB.
 MOST_WORDS = 200_000
 #: Longer words hardly come up again, so they are not kept.
 LONGEST_KEPT = 24
@@ -48,26 +49,48 @@ def _hashes(key: int, start: int, count: int) -> np.ndarray:
     return mixed ^ mixed >> np.uint64(31)
 
 
+class _PackedIds(dict):
+    """The ids of each piece as bytes; a character that is no piece has those of its bytes."""
+
+    def __init__(self, ids: dict[str, int], byte_ids: dict[int, int]):
+        super().__init__((piece, i.to_bytes(4, "little")) for piece, i in ids.items())
+        self.byte_ids = byte_ids
+
+    def __missing__(self, char: str) -> bytes:
+        return b"".join(self.byte_ids[b].to_bytes(4, "little") for b in char.encode())
+
+
 class PieceCodec:
     """Encodes and decodes whole texts; dropout 0 gives the model's own segmentation."""
 
     def __init__(self, path: str, dropout: float = 0.1, seed: int = 0):
-        model = SentencePieceProcessor(model_file=path)
+        self.model = model = SentencePieceProcessor(model_file=path)
         size = model.get_piece_size()
         pieces = [model.id_to_piece(i) for i in range(size)]
         self.ids = {p: i for i, p in enumerate(pieces) if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i))}
         self.merges = sorted((p for p in self.ids if len(p) > 1), key=lambda p: (-model.get_score(self.ids[p]), self.ids[p]))
-        self.order = {p: n << PLACE_BITS for n, p in enumerate(self.merges)}
+        self.rank = {p: n for n, p in enumerate(self.merges)}
+        self.order = {p: n << PLACE_BITS for p, n in self.rank.items()}
         self.byte_ids = {int(p[3:5], 16): i for i, p in enumerate(pieces) if model.is_byte(i)}
+        self.packed = _PackedIds(self.ids, self.byte_ids)
         self.texts = [b""] * size
         for piece, i in self.ids.items():
             self.texts[i] = piece.replace(SPACE, " ").encode()
         for byte, i in self.byte_ids.items():
             self.texts[i] = bytes([byte])
+        # of each piece: characters, merges that made it, and whether a space is its first and last character
+        self.chars = np.zeros(size, int)
+        self.merged = np.zeros(size, int)
+        self.opens, self.closes = np.zeros(size, bool), np.zeros(size, bool)
+        for piece, i in self.ids.items():
+            self.chars[i], self.merged[i] = len(piece), len(piece) - 1
+            self.opens[i], self.closes[i] = piece[0] == SPACE, piece[-1] == SPACE
+        for byte, i in self.byte_ids.items():
+            self.chars[i] = byte & 0xC0 != 0x80  # a character counts at its first byte
         self.dropout = dropout
         self.seed = seed
-        #: By word: how many merges come up in it if none is skipped, and the ids.
-        self.known: dict[str, tuple[int, bytes]] = {}
+        #: By word and the merges done before its only skip: how many are done after it, and the ids.
+        self.known: dict[tuple[str, int], tuple[int, bytes]] = {}
 
     def _gaps(self, text: str) -> Iterator[int]:
         """How many merges to do before each one to skip."""
@@ -115,58 +138,79 @@ class PieceCodec:
 
     def _segment_short(self, word: str, gap: int, gaps: Iterator[int]) -> tuple[list[str], int]:
         """The same by looking through all merges for the best one each time, which is faster for a short word."""
-        order, merges = self.order, self.merges
+        rank, merges = self.rank.get, self.merges
+        none = len(merges)
         parts = list(word)
-        agenda = [order.get(a + b, NEVER) for a, b in pairwise(parts)]
-        while agenda and (best := min(agenda)) != NEVER:
+        agenda = list(map(rank, map(add, word, word[1:]), repeat(none)))
+        while agenda and (best := min(agenda)) != none:
             i = agenda.index(best)
             if not gap:
                 gap = next(gaps)
-                agenda[i] = NEVER
+                agenda[i] = none
                 continue
             gap -= 1
-            parts[i : i + 2] = [merges[best >> PLACE_BITS]]
-            del agenda[i]
+            parts[i] = merged = merges[best]
+            del parts[i + 1], agenda[i]
             if i < len(agenda):
-                agenda[i] = order.get(parts[i] + parts[i + 1], NEVER)
+                agenda[i] = rank(merged + parts[i + 1], none)
             if i:
-                agenda[i - 1] = order.get(parts[i - 1] + parts[i], NEVER)
+                agenda[i - 1] = rank(parts[i - 1] + merged, none)
         return parts, gap
 
     def _ids(self, pieces: list[str]) -> bytes:
-        found: list[int] = []
-        for piece in pieces:
-            found += [self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode()]
-        return np.array(found, "<i4").tobytes()
-
-    def _learn(self, word: str) -> tuple[int, bytes]:
-        """Segment a word without a skip and keep it."""
-        pieces, left = self._segment_short(word, NEVER, iter(()))
-        if len(self.known) >= MOST_WORDS:
-            self.known.clear()
-        self.known[word] = found = NEVER - left, self._ids(pieces)
-        return found
+        return b"".join(map(self.packed.__getitem__, pieces))
+
+    def _vary(self, word: str, gap: int, gaps: Iterator[int]) -> tuple[bytes, int]:
+        """The ids of a word in which a merge is skipped after ``gap`` others, and what is left of the last gap."""
+        following = next(gaps)
+        found = self.known.get((word, gap))
+        if found and found[0] <= following:
+            return found[1], following - found[0]
+        segment = self.segment if len(word) > LONGEST_KEPT else self._segment_short
+        pieces, left = segment(word, gap, chain((following,), gaps))
+        ids = self._ids(pieces)
+        after = len(word) - len(pieces) - gap
+        if after < following and len(word) <= LONGEST_KEPT:  # no second skip
+            if len(self.known) >= MOST_WORDS:
+                self.known.clear()
+            self.known[word, gap] = after, ids
+        return ids, left
+
+    def _encode_part(self, part: str, gap: int, gaps: Iterator[int]) -> tuple[list[bytes], int]:
+        """The ids of a space and ``part``, which has no space marks, in pieces of bytes, and what is left of the last gap."""
+        ids = np.array(self.model.encode(part), "<i4") if part else np.frombuffer(self._ids([SPACE]), "<i4")
+        plain, found = ids.tobytes(), []
+        # no piece has a space after another character, so words are merged each by itself
+        first = self.opens[ids]
+        first[1:] &= ~self.closes[ids[:-1]]
+        first[:1] = True
+        starts = [*np.flatnonzero(first).tolist(), len(ids)]
+        merges = np.append(0, np.cumsum(self.merged[ids]))[starts].tolist()
+        chars = np.append(0, np.cumsum(self.chars[ids]))[starts].tolist()
+        part = SPACE + part.replace(" ", SPACE)
+        at = 0
+        while (skipped := bisect_right(merges, merges[at] + gap) - 1) < len(starts) - 1:
+            found.append(plain[4 * starts[at] : 4 * starts[skipped]])
+            gap -= merges[skipped] - merges[at]
+            at = skipped + 1
+            varied, gap = self._vary(part[chars[skipped] : chars[at]], gap, gaps)
+            found.append(varied)
+        found.append(plain[4 * starts[at] :])
+        return found, gap - merges[-1] + merges[at]
 
     def encode(self, text: str) -> np.ndarray:
-        known, found = self.known, []
+        found: list[bytes] = []
         gaps = self._gaps(text)
         gap = next(gaps)
         mark = np.array([self.byte_ids[b] for b in SPACE.encode()], "<i4").tobytes()
-        for i, part in enumerate(text.split(SPACE) if text else []):  # a text's own space marks are kept as bytes
+        for i, part in enumerate((" " + text).split(SPACE) if text else []):  # a text's own space marks are kept as bytes
+            start, space, rest = part.partition(" ")
             if i:
-                found.append(mark)
-            for word in WORD.findall((SPACE if not i else "") + part.replace(" ", SPACE)):
-                if len(word) > LONGEST_KEPT:
-                    pieces, gap = self.segment(word, gap, gaps)
-                    found.append(self._ids(pieces))
-                    continue
-                merges, ids = known.get(word) or self._learn(word)
-                if gap < merges:
-                    pieces, gap = self._segment_short(word, gap, gaps)
-                    ids = self._ids(pieces)
-                else:
-                    gap -= merges
-                found.append(ids)
+                pieces, gap = self.segment(start, gap, gaps)
+                found += mark, self._ids(pieces)
+            if space:
+                ids, gap = self._encode_part(rest, gap, gaps)
+                found += ids
         return np.frombuffer(b"".join(found), "<i4")
 
     def decode(self, ids: np.ndarray) -> str:

@@ -219,6 +219,18 @@ def test_merges_are_skipped_anew_in_every_occurrence():
     assert codec.encode(long).tolist() == codec.encode(long).tolist() != piece_codec.PieceCodec(tokenizer("piece_bpe_32k.model"), 0.1, seed=2).encode(long).tolist()
 
 
+def test_only_words_with_a_skip_are_segmented_anew(monkeypatch):
+    anew = []
+    monkeypatch.setattr(piece_codec.PieceCodec, "_segment_short", lambda self, word, gap, gaps: (anew.append(word) or [word], next(gaps)))
+    path, text = tokenizer("piece_bpe_32k.model"), "international words and others"
+    assert piece_codec.PieceCodec(path, 0.0).encode(text).tolist() == SentencePieceProcessor(model_file=path).encode(text)
+    assert not anew
+    codec = piece_codec.PieceCodec(path, 0.1)
+    monkeypatch.setattr(codec, "_gaps", lambda _: iter([0, piece_codec.NEVER, piece_codec.NEVER]))
+    codec.encode(text)
+    assert anew == ["▁international"]
+
+
 def test_language_identification(spark):
     rng = random.Random(3)
     kinds = {"aa": ["lorem", "ipsum", "dolor", "amet"], "bb": ["żółć", "wąż", "kość", "łza"]}  # made-up languages
