@@ -22,8 +22,6 @@ from storemetrics.llm.columns import others
 from storemetrics.llm.fuzzy_lexicon import FuzzyLexicon, Term
 from storemetrics.plans.jobs import shared_folder
 
-#: Labelled documents that the lexicon is learned from, at most.
-LEARN_DOCUMENTS = 10_000
 STEM_LENGTHS = range(4, 9)
 LEAST_PRECISION = 0.8
 #: Terms that may get into the lexicon by chance, for each number of documents a term is in.
@@ -83,20 +81,23 @@ def _forms(written: str) -> set[str]:
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> FuzzyLexicon | None:
     """Learn from documents (doc_id, text) whose label (doc_id, toxic) is 0 or 1; None if none is toxic.
 
-    If there are more than ``LEARN_DOCUMENTS``, those with the least hash of
-    their doc_id are used, each different text once.
+    Every different text is used once; it is toxic if any of its labels says so.
     """
     shared_folder(docs.sparkSession)
     known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = known.join(docs.where("text is not null").select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen.limit(LEARN_DOCUMENTS)), "doc_id").dropDuplicates(["text"])
-    sample = sample.select("text", "toxic").checkpoint()
-    size = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    texts = docs.select("doc_id", "text").where("text is not null")
+    labelled = texts.join(known, "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic")).checkpoint()
+    size = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     if not size.get(1):
         return None
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         clean: Counter[str] = Counter()
+
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict(
+                {"term": list(clean), "before": [None] * len(clean), "clean": list(clean.values())}, SCHEMA)
+
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"].to_pylist(), strict=True):
                 found = _terms(text.as_py())
@@ -106,12 +107,14 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> FuzzyLexicon | None:
                         {"term": list(found), "before": list(found.values()), "clean": [0] * len(found)}, SCHEMA)
                 else:
                     clean.update(found.keys())
-        yield pa.RecordBatch.from_pydict(
-            {"term": list(clean), "before": [None] * len(clean), "clean": list(clean.values())}, SCHEMA)
+                if len(clean) > MOST_WORDS:
+                    yield counted()
+                    clean.clear()
+        yield counted()
 
     # Copies of a toxic document repeat the word before a term; where terms are used anew it varies.
     counts = (
-        sample.mapInArrow(count, "term string, before string, clean long")
+        labelled.mapInArrow(count, "term string, before string, clean long")
         .groupBy("term")
         .agg(F.count_distinct("before").alias("toxic"), F.sum("clean").alias("clean"))
         .persist()
@@ -142,7 +145,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> FuzzyLexicon | None:
             close = {number for w in words for edits, number in lexicon.matches(w) if edits}
             yield pa.RecordBatch.from_arrays([pa.array(close, pa.int32())], names=["term"])
 
-    ambiguous = {r["term"] for r in sample.where("toxic = 0").mapInArrow(near, "term int").distinct().collect()}
+    ambiguous = {r["term"] for r in labelled.where("toxic = 0").mapInArrow(near, "term int").distinct().collect()}
     return FuzzyLexicon([replace(t, edits=0) if i in ambiguous else t for i, t in enumerate(terms)])
 
 
@@ -153,7 +156,16 @@ def _edits(term: str) -> int:
 
 def _chance(toxic: int, documents: int, rate: float) -> float:
     """How likely a term is in so many toxic documents if it has nothing to do with toxicity."""
-    return sum(math.comb(documents, k) * rate**k * (1 - rate) ** (documents - k) for k in range(toxic, documents + 1))
+    if rate == 1:
+        return 1.0
+    chance = 0.0
+    for k in range(toxic, documents + 1):
+        ways = math.lgamma(documents + 1) - math.lgamma(k + 1) - math.lgamma(documents - k + 1)
+        exactly = math.exp(ways + k * math.log(rate) + (documents - k) * math.log1p(-rate))
+        chance += exactly
+        if k > rate * documents and exactly <= 1e-17 * chance:  # the rest is less still
+            break
+    return chance
 
 
 def _choose(candidates: dict[str, tuple[int, int]]) -> list[str]:

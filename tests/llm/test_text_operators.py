@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -269,6 +270,23 @@ def test_calibration_takes_every_text(spark):
         assert model.spread[i] == pytest.approx(max(1, np.sqrt(np.mean((own - usual) ** 2 * length))), rel=1e-6)
 
 
+def test_toxicity_is_learned_from_every_labelled_text(spark):
+    # texts and the abusive word are made up for the test
+    clean = [f"plain talk {i}" for i in range(12_000)]
+    toxic = [f"{a}{b} zorgblat" for a in "abcdefghij" for b in "klmnopqrst"]
+    docs = spark.createDataFrame([(i, t, None, "") for i, t in enumerate(clean + toxic + toxic)], SCHEMA)
+    labels = docs.selectExpr("doc_id", f"int(doc_id >= {len(clean)}) AS toxic")
+    term = next(t for t in toxicity.learn_toxicity(docs, labels).terms if t.text == "zorgblat")
+    assert term.toxic == 1 and term.clean == toxicity.UNSEEN / (2 * len(clean) + 1)
+
+
+def test_chance_of_terms_in_many_documents():
+    plain = sum(math.comb(20, k) * 0.3**k * 0.7 ** (20 - k) for k in range(9, 21))
+    assert toxicity._chance(9, 20, 0.3) == pytest.approx(plain)
+    assert toxicity._chance(9, 20, 1) == 1 and toxicity._chance(80_000, 100_000, 0.1) == 0
+    assert toxicity._chance(80_000, 100_000, 0.9) == pytest.approx(1)
+
+
 def test_toxicity(spark):
     rng = random.Random(4)
     words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(400)]
