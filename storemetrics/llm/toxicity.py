@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import replace
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -46,6 +47,11 @@ SCHEMA = pa.schema([("term", pa.string()), ("before", pa.string()), ("clean", pa
 
 #: Stands for every word in the counts.
 ALL_WORDS = ""
+#: Begins words of clean documents in the counts that are more than a run of letters; they are no terms.
+SPELLED = " "
+
+#: Bits by which documents without a label are left out early, and how many Spark puts in one bitmap.
+PLACES, BITMAP = 1 << 27, 1 << 15
 
 LETTERS = re.compile(r"[^\W\d_]+")
 AROUND = re.compile(r"^[\W_]+|[\W_]+$")
@@ -78,6 +84,27 @@ def _forms(written: str) -> set[str]:
     return {*LETTERS.findall(written), AROUND.sub("", written)} - {""}
 
 
+def _mostly_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` whose doc_id is in ``ids``, and a few others: a document stays if the hash of its id is one of theirs."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(PLACES))
+    bitmaps = (
+        ids.select(place.alias("place"))
+        .groupBy(F.floor(F.col("place") / BITMAP).alias("number"))
+        .agg(F.bitmap_construct_agg(F.col("place") % BITMAP).alias("bits"))
+    )
+    taken = np.zeros((PLACES // BITMAP, BITMAP // 8), np.uint8)
+    for number, bits in bitmaps.collect():
+        taken[number] = np.frombuffer(bits, np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(taken.ravel())
+
+    @F.pandas_udf("boolean")
+    def is_taken(places: pd.Series) -> pd.Series:
+        at = places.to_numpy()
+        return pd.Series((shared.value[at >> 3] >> (at & 7) & 1).astype(bool))
+
+    return docs.where(is_taken(place))
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> FuzzyLexicon | None:
     """Learn from documents (doc_id, text) whose label (doc_id, toxic) is 0 or 1; None if none is toxic.
 
@@ -85,11 +112,19 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> FuzzyLexicon | None:
     """
     shared_folder(docs.sparkSession)
     known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    texts = docs.select("doc_id", "text").where("text is not null")
-    labelled = texts.join(known, "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic")).checkpoint()
-    size = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    texts = docs.select("doc_id", "text", F.unhex(F.md5("text")).alias("digest")).where("text is not null and doc_id is not null")
+    # texts are much larger than their digests, so the labels are settled first and each text is moved once
+    chosen = (
+        texts.select("doc_id", "digest")
+        .join(known, "doc_id")
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+        .checkpoint()
+    )
+    size = {r["toxic"]: r["count"] for r in chosen.groupBy("toxic").count().collect()}
     if not size.get(1):
         return None
+    labelled = _mostly_in(texts, chosen).join(chosen, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"]).select("text", "toxic")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         clean: Counter[str] = Counter()
@@ -107,6 +142,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> FuzzyLexicon | None:
                         {"term": list(found), "before": list(found.values()), "clean": [0] * len(found)}, SCHEMA)
                 else:
                     clean.update(found.keys())
+                    clean.update({SPELLED + form for word in set(text.as_py().split()) for form in _forms(word) if not form.isalpha()})
                 if len(clean) > MOST_WORDS:
                     yield counted()
                     clean.clear()
@@ -120,7 +156,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> FuzzyLexicon | None:
         .persist()
     )
     both = F.col("toxic") + F.col("clean")
-    rivals = {r["n"]: r["terms"] for r in counts.groupBy(both.alias("n")).agg(F.count("*").alias("terms")).collect()}
+    rivals = {r["n"]: r["terms"] for r in counts.where(~F.col("term").startswith(SPELLED)).groupBy(both.alias("n")).agg(F.count("*").alias("terms")).collect()}
     telling = counts.where((F.col("toxic") > 1) & (F.col("toxic") >= LEAST_PRECISION * both))
     rate = size[1] / sum(size.values())
     # many terms are in equally many documents, so the test is made once for each pair of numbers
@@ -132,7 +168,6 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> FuzzyLexicon | None:
     passed = docs.sparkSession.createDataFrame(sure, "toxic long, clean long")
     candidates = {r["term"]: (r["toxic"], r["clean"]) for r in telling.join(F.broadcast(passed), ["toxic", "clean"]).collect()}
     words = counts.where(F.col("term") == ALL_WORDS).first()["clean"] + 1
-    counts.unpersist()
     terms = [
         Term(t.rstrip("*"), t.endswith("*"), candidates[t][0] / size[1], (candidates[t][1] + UNSEEN) / words, _edits(t))
         for t in _choose(candidates)
@@ -141,11 +176,13 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> FuzzyLexicon | None:
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = {form for written in {w for t in batch["text"] for w in t.as_py().split()} for form in _forms(written)}
-            close = {number for w in words for edits, number in lexicon.matches(w) if edits}
+            close = {number for term in batch["term"] for edits, number in lexicon.matches(term.as_py().removeprefix(SPELLED)) if edits}
             yield pa.RecordBatch.from_arrays([pa.array(close, pa.int32())], names=["term"])
 
-    ambiguous = {r["term"] for r in labelled.where("toxic = 0").mapInArrow(near, "term int").distinct().collect()}
+    clean_words = counts.where((F.col("clean") > 0) & (F.col("term") != ALL_WORDS) & ~F.col("term").endswith("*")).select("term")
+    clean_words = clean_words.coalesce(docs.sparkSession.sparkContext.defaultParallelism)  # each task works out the lexicon's steps anew
+    ambiguous = {r["term"] for r in clean_words.mapInArrow(near, "term int").distinct().collect()}
+    counts.unpersist()
     return FuzzyLexicon([replace(t, edits=0) if i in ambiguous else t for i, t in enumerate(terms)])
 
 

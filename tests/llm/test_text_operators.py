@@ -280,6 +280,26 @@ def test_toxicity_is_learned_from_every_labelled_text(spark):
     assert term.toxic == 1 and term.clean == toxicity.UNSEEN / (2 * len(clean) + 1)
 
 
+def test_toxicity_is_learned_without_storing_the_texts(spark):
+    rng = random.Random(2)
+    texts = ["".join(rng.choices("abcdefgh", k=50_000)) + f" zorgblat {i}" for i in range(40)]  # made up, as is the abusive word
+    docs = spark.createDataFrame([(i, t, None, "") for i, t in enumerate(texts)], SCHEMA)
+    folder = spark.conf.get("spark.checkpoint.dir")
+
+    def stored() -> int:
+        return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names)
+
+    before = stored()
+    toxicity.learn_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 4 = 0) AS toxic"))
+    assert stored() - before < 500_000
+
+
+def test_documents_without_a_label_are_left_out_early(spark):
+    ids = spark.range(0, 100_000, 10).withColumnRenamed("id", "doc_id")
+    kept = {r.doc_id for r in toxicity._mostly_in(spark.range(-500, 100_000).withColumnRenamed("id", "doc_id"), ids).collect()}
+    assert kept >= set(range(0, 100_000, 10)) and len(kept) < 10_100
+
+
 def test_chance_of_terms_in_many_documents():
     plain = sum(math.comb(20, k) * 0.3**k * 0.7 ** (20 - k) for k in range(9, 21))
     assert toxicity._chance(9, 20, 0.3) == pytest.approx(plain)
