@@ -24,8 +24,8 @@ from storemetrics.llm.columns import others
 UNKNOWN = "und"
 #: Sharpnesses of the score that are tried.
 SHARPNESSES = 2.0 ** np.arange(-3, 5)
-#: Characters counted before they are summed.
-BLOCK = 1 << 22
+#: Characters of a language counted before they are summed; a worker needs some 40 bytes for each.
+BLOCK = 1 << 20
 #: Deviations from its language's usual cross-entropy beyond which a text is rejected.
 REJECT_DEVIATIONS = 8.0
 #: Least deviation in nats per character; texts in two known languages stay within eight of it.

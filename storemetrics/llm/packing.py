@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storemetrics.llm.columns import in_slices
 from storemetrics.llm.id_ranges import tasks_for, text_bytes
 from storemetrics.llm.word_ids import WordIds
 
@@ -89,7 +90,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, sequence_tokens: int =
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = WordIds(tokenizer_path)
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
-        for batch in batches:
+        for batch in in_slices(batches):
             rows, starts, totals, parts = [], [], [], []
             for row, text in enumerate(batch["text"]):
                 tokens = ids.encode(text.as_py()) + end
