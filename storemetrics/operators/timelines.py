sale_last_touch: move each event once

Symptom: sale_last_touch shuffled 620 MB for 0.11 GB of sales and events, over five times what it read.
Evidence: events were shuffled once to sum up each instant and then again, as two copies each, to put them in order; these two exchanges wrote 145 and 390 MB.
Fix: events are partitioned by member and span of days from the start, which serves both steps, and the fewer sales are compared with two spans instead of copying every event into two.
Effect: at 1 GB of input CPU 1092 -> 776 s, shuffle 6.57 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.15 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 4875 -> 3243 s, shuffle 40.20 -> 15.75 GB, spill 0.00 -> 0.00 GB, read 6.88 -> 6.88 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 570 -> 419 MB; with hot keys, at 1 GB of input CPU 1008 -> 728 s, shuffle 6.30 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 503 -> 537 MB.

@@ -20,21 +20,31 @@ def agreed(value: str, where: Column | None = None) -> Column:
 
 
 def latest_before(moments: DataFrame, events: DataFrame, key: str, at: str, value: str, days: int) -> DataFrame:
-    """For each moment (key, at), the last event before it that is at most ``days`` old.
+    """For each different moment (key, at), the last event before it that is at most ``days`` old.
 
-    Both sides have one row for each key and instant.  Returns key, at,
-    latest_at and ``value`` of the moments that have such an event.  An event
-    is compared with the moments of its own span of ``days`` and of the next.
+    Both sides may hold an instant several times.  Returns key, at, latest_at
+    and ``value`` of the moments that have such an event; ``value`` is NULL if
+    the events of that last instant differ in it.  Moments are compared with
+    the events of their own span of ``days`` and of the one before, so that
+    each event is moved once.
     """
     span = F.floor(F.date_diff(F.to_date(at), F.lit("1970-01-01").cast("date")) / days)
-    event = F.struct(F.col(at).alias("at"), F.col(value).alias("value"))
-    marks = events.select(key, at, event.alias("event"), F.explode(F.array(span, span + 1)).alias("span"))
-    marks = marks.unionByName(moments.select(key, at, span.alias("span")), allowMissingColumns=True)
-    # a moment comes before the events of its own instant
-    so_far = Window.partitionBy(key, "span").orderBy(at, F.col("event").isNotNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marks = events.select(key, at, value, span.alias("span"), F.lit(True).alias("is_event")).unionByName(
+        moments.select(key, at, F.explode(F.array(span, span - 1)).alias("span"), F.lit(False).alias("is_event")), allowMissingColumns=True
+    )
+    event = F.struct(F.col(at).alias("at"), agreed(value, F.col("is_event")).alias("value"))
+    # partitioned by what the window needs, which serves the aggregate too
+    instants = (
+        marks.repartition(key, "span")
+        .groupBy(key, "span", at)
+        .agg(F.when(F.bool_or("is_event"), event).alias("event"), F.bool_or(~F.col("is_event")).alias("is_moment"))
+    )
+    earlier = Window.partitionBy(key, "span").orderBy(at).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        marks.withColumn("last", F.last("event", ignorenulls=True).over(so_far))
-        .where(F.col("event").isNull() & (F.col("last.at") >= F.col(at) - F.expr(f"interval {days} days")))
+        instants.withColumn("last", F.last("event", ignorenulls=True).over(earlier))
+        .where(F.col("is_moment") & (F.col("last.at") >= F.col(at) - F.expr(f"interval {days} days")))
+        .groupBy(key, at)
+        .agg(F.max("last").alias("last"))
         .select(key, at, F.col("last.at").alias("latest_at"), F.col("last.value").alias(value))
     )
 

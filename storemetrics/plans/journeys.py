@@ -24,12 +24,10 @@ def sale_last_touch(tables: Tables, as_of=None) -> DataFrame:
     of the sale are no touch.  If several events share the last instant, the
     channel is known only if all carry the same code.
     """
-    touches = (
-        tables.member_actions.where("customer_id is not null and action_at is not null")
-        .groupBy("customer_id", F.col("action_at").alias("transaction_at"))
-        .agg(agreed("referrer").alias("code"))
+    touches = tables.member_actions.where("customer_id is not null and action_at is not null").select(
+        "customer_id", F.col("action_at").alias("transaction_at"), F.col("referrer").alias("code")
     )
-    moments = tables.purchases.where("customer_id is not null").select("customer_id", "transaction_at").distinct()
+    moments = tables.purchases.where("customer_id is not null")
     found = latest_before(moments, touches, "customer_id", "transaction_at", "code", TOUCH_DAYS)
     return tables.purchases.join(found, ["customer_id", "transaction_at"], "left").select(
         "customer_id", "product_id", "transaction_at", "total", F.col("latest_at").alias("touched_at"), channel_label("code").alias("referrer")

@@ -54,6 +54,29 @@ def test_last_touch_matches_plain_search(spark, shop):
     assert sorted(map(str, got)) == sorted(map(str, want))
 
 
+def test_last_touch_of_odd_rows(spark):
+    """Made-up rows: repeats, missing members, codes that differ in an instant, and touches exactly seven days old."""
+    sale, week = ts("2025-03-06 12:00:00"), dt.timedelta(days=7)
+    sales = [(c, 1, sale, Decimal("1.00")) for c in (1, 1, 2, 3, 4, 5, 6, None)]
+    actions = [
+        *[(1, 1, "view", sale - week, "direct")] * 2,
+        (2, 1, "view", sale - week - dt.timedelta(microseconds=1), "direct"),
+        (3, 1, "view", sale - dt.timedelta(hours=1), "direct"), (3, 2, "view", sale - dt.timedelta(hours=1), "email"),
+        (4, 1, "view", sale - dt.timedelta(days=1), "email"), (4, 1, "view", sale - dt.timedelta(hours=1), None), (4, 1, "purchase", sale, "direct"),
+        (5, 1, "view", None, "direct"), (None, 1, "view", sale - dt.timedelta(hours=1), "direct"),
+    ]
+    got = rows(journeys.sale_last_touch(make_tables(spark, purchases=sales, actions=actions)))
+    hour_before = sale - dt.timedelta(hours=1)
+    touched = {1: (sale - week, CHANNEL_LABELS["direct"]), 3: (hour_before, None), 4: (hour_before, None)}
+    assert sorted(map(str, got)) == sorted(str((*s, *touched.get(s[0], (None, None)))) for s in sales)
+    assert {r[4:] for r in rows(journeys.sale_last_touch(make_tables(spark, purchases=sales, actions=[])))} == {(None, None)}
+
+
+def test_last_touch_moves_each_event_once(spark, shop):
+    found = plan(journeys.sale_last_touch(make_tables(spark, purchases=shop[0], actions=shop[1])))
+    assert found.count("Exchange hashpartitioning") == 3  # events with moments, moments with a touch, sales
+
+
 def test_visits_match_plain_walk(spark, shop):
     _, actions = shop
     events = defaultdict(list)
