@@ -34,16 +34,19 @@ def _unconfirmed(sales: DataFrame, confirmations: DataFrame) -> DataFrame:
 
 def follow_sales(sales: DataFrame, events: DataFrame, path: str, checkpoint: str):
     """Process what has arrived in both streams and update the tables under ``path``."""
-    arrivals = sales.select(F.lit(True).alias("sold"), *SALE, F.lit(None).cast("timestamp_ntz").alias("at"), F.lit(False).alias("confirms")).unionByName(
-        events.select(
-            F.lit(False).alias("sold"), "customer_id", "product_id", F.lit(None).cast("timestamp_ntz").alias("transaction_at"),
-            F.lit(None).cast("decimal(18,2)").alias("total"), F.col("action_at").alias("at"), (F.col("action_type") == "purchase").alias("confirms"),
-        )
+    bought = F.col("action_type") == "purchase"
+    # events of other kinds only move the clock, so nothing but their time is kept
+    keys = (F.when(bought, F.col(c)).alias(c) for c in ("customer_id", "product_id"))
+    arrivals = sales.select(F.lit(True).alias("sold"), *SALE).unionByName(
+        events.select(F.lit(False).alias("sold"), *keys, F.col("action_at").alias("at")), allowMissingColumns=True
     )
 
     def update(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
         batch.persist()
+        confirmations = batch.where("not sold and customer_id is not null and product_id is not null and at is not null").select(
+            "customer_id", "product_id", "at"
+        )
 
         def write(rows: DataFrame, name: str) -> None:
             rows.write.mode("overwrite").parquet(f"{path}/{name}/batch_id={number}")
@@ -52,17 +55,18 @@ def follow_sales(sales: DataFrame, events: DataFrame, path: str, checkpoint: str
             return spark.read.parquet(f"{path}/{name}/batch_id={batch_id}")
 
         try:
-            confirms = batch.where("confirms and customer_id is not null and product_id is not null and at is not null")
-            write(confirms.select("customer_id", "product_id", "at").distinct(), "confirmations")
+            write(confirmations.distinct(), "confirmations")
             new_sales = batch.where("sold").select(SALE)
-            span = new_sales.agg(F.min("transaction_at").alias("first"), F.max("transaction_at").alias("last"))
-            known = spark.read.parquet(f"{path}/confirmations").where(F.col("batch_id") <= number)
-            first, last = (F.lit(x).cast("timestamp_ntz") for x in span.first())
-            still_open = _unconfirmed(new_sales, known.where(F.col("at").between(first, last + F.expr(CONFIRM_WITHIN))))
-            latest = batch.agg(F.max("at").alias("latest_at"))
+            known, latest = confirmations, batch.agg(F.max("at").alias("latest_at"))
             if number:
-                still_open = still_open.unionByName(_unconfirmed(earlier("open", number - 1), earlier("confirmations", number)))
+                span = new_sales.agg(F.min("transaction_at").alias("first"), F.max("transaction_at").alias("last"))
+                first, last = (F.lit(x).cast("timestamp_ntz") for x in span.first())
+                stored = spark.read.parquet(f"{path}/confirmations").where(F.col("batch_id") < number)
+                known = known.unionByName(stored.where(F.col("at").between(first, last + F.expr(CONFIRM_WITHIN))).drop("batch_id"))
                 latest = latest.unionByName(earlier("clock", number - 1)).agg(F.max("latest_at").alias("latest_at"))
+            still_open = _unconfirmed(new_sales, known)
+            if number:
+                still_open = still_open.unionByName(_unconfirmed(earlier("open", number - 1), confirmations))
             write(still_open, "open")
             write(latest.coalesce(1), "clock")
         finally:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 import re
 from collections import defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -153,6 +155,16 @@ def test_late_events_take_sales_off_the_list(spark, shop, tmp_path):
     assert sorted(map(str, rows(jobs.sale_tracking_stream(spark, folder, state)))) == listed[2]
 
 
+def test_new_confirmations_are_not_read_back(spark, shop, tmp_path, monkeypatch):
+    folder, read, parquet = str(tmp_path / "shop"), [], DataFrameReader.parquet
+    spark.createDataFrame(shop[0], PURCHASES_SCHEMA).write.parquet(f"{folder}/purchases.parquet")
+    spark.createDataFrame(shop[1], ACTIONS_SCHEMA).write.parquet(f"{folder}/member_actions.parquet")
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda self, *paths: read.append(paths[0]) or parquet(self, *paths))
+    listed = rows(jobs.sale_tracking_stream(spark, folder, str(tmp_path / "state")))
+    assert sorted(map(str, listed)) == unconfirmed(*shop)
+    assert {os.path.basename(p) for p in read if "state" in p} == {"clock", "batch_id=0"}
+
+
 def test_amount_quantiles_are_within_one_percent_of_rank(spark, tmp_path):
     tables = load_folder(spark, data_dir("sf0.1"))
     summaries.store_monthly_amounts(tables, str(tmp_path / "amounts"))
