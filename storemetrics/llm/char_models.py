op3: look up each sequence of a text once

Symptom: op3 (document languages) took 700 CPU seconds a GB, nearly all of it in Python workers that score texts.
Evidence: half the time of scoring went into binary searches for sequences of four characters, one for every position of a text; the table was ordered by hashes, so each search began anew somewhere else in memory.
Fix: the different sequences of a text are sorted and counted first, then looked up once each in a table in the same order.
Effect: at 0.6 GB of input CPU 590 -> 500 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 4557 -> 3326 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 44 -> 34 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 351 -> 318 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -2,7 +2,7 @@
 
 A text is a run of lower-case letters with one space between words.  A model
 set knows sequences of one to four characters, packed into 64 bits.  Each
-order is an ascending array of hashes with a row of log-probabilities, one per
+order is an ascending array of sequences with a row of log-probabilities, one per
 language, so a single search serves every language.
 """
 
@@ -15,8 +15,6 @@ import numpy as np
 
 ORDER = 4
 SPACE = 0x20
-#: Odd, so different sequences keep different hashes.
-SPREAD = np.uint64(0xFF51AFD7ED558CCD)
 #: Texts are read in pieces of so many characters.
 BLOCK = 1 << 18
 
@@ -51,22 +49,15 @@ def _tail(packed: np.ndarray, order: int) -> np.ndarray:
 
 @dataclass
 class Sequences:
-    """Hashes in ascending order with a row of values, one per language."""
+    """Packed sequences in ascending order with a row of values, one per language."""
 
-    hashes: np.ndarray
+    packed: np.ndarray
     rows: np.ndarray
 
-    @classmethod
-    def of(cls, packed: np.ndarray, rows: np.ndarray) -> Sequences:
-        hashes = packed * SPREAD
-        order = np.argsort(hashes)
-        return cls(hashes[order], rows[order].astype(np.float32))
-
     def find(self, packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each sequence is, and whether it is there."""
-        wanted = packed * SPREAD
-        at = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
-        return at, self.hashes[at] == wanted
+        at = np.minimum(np.searchsorted(self.packed, packed), len(self.packed) - 1)
+        return at, self.packed[at] == packed
 
 
 @dataclass
@@ -105,8 +96,8 @@ class CharModels:
         share = np.where(total > 0, left / np.maximum(total, 1), 1.0)
         lower = np.exp(self._log_likelihoods(grams, order - 1))
         own = np.maximum(table - discount, 0) / np.maximum(total, 1)[context]
-        self.backoff.append(Sequences.of(contexts, np.log(share)))
-        self.known.append(Sequences.of(grams, np.log(own + share[context] * lower)))
+        self.backoff.append(Sequences(contexts, np.log(share).astype(np.float32)))
+        self.known.append(Sequences(grams, np.log(own + share[context] * lower).astype(np.float32)))
 
     def _log_likelihoods(self, packed: np.ndarray, order: int) -> np.ndarray:
         """Of the last character of each sequence after the order - 1 before it, by language."""
@@ -128,5 +119,7 @@ class CharModels:
         packed = sequences(text or "")
         total = np.zeros(len(self.languages))
         for at in range(0, len(packed), BLOCK):
-            total -= self._log_likelihoods(packed[at : at + BLOCK], ORDER).sum(0, dtype=float)
+            # repeats are looked up once, and in ascending order one search ends near the next
+            different, times = np.unique(packed[at : at + BLOCK], return_counts=True)
+            total -= times @ self._log_likelihoods(different, ORDER)
         return len(packed), total / max(1, len(packed))

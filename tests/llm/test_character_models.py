@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from storemetrics.llm import language_id
-from storemetrics.llm.char_models import ORDER
+from storemetrics.llm.char_models import ORDER, CharModels, Sequences, sequences
 from storemetrics.llm.fuzzy_lexicon import FuzzyLexicon, Term
 
 UNSEEN = 1 / 0x10000
@@ -60,10 +60,21 @@ def test_models_match_plain_kneser_ney(spark):
     texts["aa"].append("zq")  # seen once
     model = language_id.learn_languages(spark.createDataFrame([(t, k) for k, v in texts.items() for t in v], "text string, lang string"))
     plain = [PlainKneserNey(texts[k]) for k in model.models.languages]
-    for text in ["abc de", "zq zq", "Xyz 12 é", "fg ß!", texts["bb"][0]]:
+    for text in ["abc de", "zq zq", "Xyz 12 é", "fg ß!", texts["bb"][0], "abc de é " * 30_000]:
         assert model.models.cross_entropies(text)[1] == pytest.approx([p.cross_entropy(text) for p in plain], rel=1e-4)
 
 
+def test_repeats_in_a_text_are_looked_up_once(monkeypatch):
+    packed, times = np.unique(sequences("ab ab abc"), return_counts=True)
+    models = CharModels.fit(["aa"], np.zeros(len(packed), int), packed, times)
+    looked_up, find = [], Sequences.find
+    monkeypatch.setattr(Sequences, "find", lambda self, packed: looked_up.append(len(packed)) or find(self, packed))
+    length, entropy = models.cross_entropies("ab " * 1000)
+    assert length == 3000 and looked_up == [5]  # the text's first two sequences are padded
+    assert entropy == pytest.approx(PlainKneserNey(["ab ab abc"]).cross_entropy("ab " * 1000), rel=1e-4)
+    assert [models.cross_entropies(text)[0] for text in (None, "", "12 !")] == [0, 0, 0]
+
+
 def edits_between(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
