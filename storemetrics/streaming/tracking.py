@@ -62,7 +62,7 @@ def follow_sales(sales: DataFrame, events: DataFrame, path: str, checkpoint: str
                 span = new_sales.agg(F.min("transaction_at").alias("first"), F.max("transaction_at").alias("last"))
                 first, last = (F.lit(x).cast("timestamp_ntz") for x in span.first())
                 stored = spark.read.parquet(f"{path}/confirmations").where(F.col("batch_id") < number)
-                known = known.unionByName(stored.where(F.col("at").between(first, last + F.expr(CONFIRM_WITHIN))).drop("batch_id"))
+                known = known.unionByName(stored.drop("batch_id")).where(F.col("at").between(first, last + F.expr(CONFIRM_WITHIN)))
                 latest = latest.unionByName(earlier("clock", number - 1)).agg(F.max("latest_at").alias("latest_at"))
             still_open = _unconfirmed(new_sales, known)
             if number:
